@@ -23,19 +23,23 @@ LINE_COLUMNS = ["order_id", "customer_id", "product_id", "exclusions", "extras",
 DELIVERY_COLUMNS = ["order_id", "courier_id", "pickup_time", "distance", "duration", "cancellation"]
 
 
+def nullify_lines(raw_lines: DataFrame) -> DataFrame:
+    """Raw lines with the sentinel spellings of both modifier lists turned into NULL."""
+    return raw_lines.select(
+        "order_id", "customer_id", "product_id",
+        X.nullify_sentinels("exclusions").alias("exclusions"),
+        X.nullify_sentinels("extras").alias("extras"),
+        "order_time",
+    )
+
+
 def clean_lines(raw_lines: DataFrame) -> DataFrame:
     """Null the sentinel spellings in both modifier lists, then keep each distinct row once.
 
     Two identical items of one order also merge. The repartition on ``order_id``
     makes the de-duplication and every later per-order join share one shuffle.
     """
-    nulled = raw_lines.repartition("order_id").select(
-        "order_id", "customer_id", "product_id",
-        X.nullify_sentinels("exclusions").alias("exclusions"),
-        X.nullify_sentinels("extras").alias("extras"),
-        "order_time",
-    )
-    return nulled.distinct()
+    return nullify_lines(raw_lines.repartition("order_id")).distinct()
 
 
 def _parsed_measures(df: DataFrame) -> DataFrame:

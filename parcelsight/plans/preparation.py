@@ -2,7 +2,8 @@
 
 Each job writes under the session's storage root (see ``session.storage_root``)
 and returns the table as read back, so the result proves the write. Re-running a
-job replaces its earlier output; quarantine outputs sit next to the table.
+job publishes a new version that replaces the earlier one for every reader;
+quarantine outputs sit next to the table.
 """
 
 from __future__ import annotations
@@ -12,50 +13,52 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cleaning
-from ..session import storage_root
+from ..session import dataset_key, storage_root
 from ..sources import schemas
-from ..sources.tables import Tables, read_written, write_table
+from ..sources.tables import Tables, current_table, publish_table
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    return os.path.join(storage_root(spark), "tables", name)
+def tables_root(spark: SparkSession, base_dir: str) -> str:
+    """Where the cleaned tables of the raw tables in ``base_dir`` are published."""
+    return os.path.join(storage_root(spark), "tables", dataset_key(base_dir))
 
 
-def _replace(spark: SparkSession, df: DataFrame, name: str, schema=None) -> DataFrame:
-    path = table_location(spark, name)
-    write_table(df, path, mode="overwrite")
-    return read_written(spark, path, schema)
+def _replace(spark: SparkSession, base_dir: str, df: DataFrame, name: str, schema=None) -> DataFrame:
+    """Publish ``df`` as the new version of ``name`` and return that version as read back."""
+    root = tables_root(spark, base_dir)
+    publish_table(df, root, name)
+    return current_table(spark, root, name, schema)
 
 
 def run_clean_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the lines table (sentinels nulled, repeated rows kept once)."""
-    return _replace(spark, Tables(spark, base_dir).lines, "lines", schemas.LINES)
+    return _replace(spark, base_dir, Tables(spark, base_dir).lines, "lines", schemas.LINES)
 
 
 def run_clean_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the typed deliveries table and, next to it, the quarantine of unparseable measures."""
     raw = Tables(spark, base_dir).raw("raw_deliveries")
-    _replace(spark, cleaning.delivery_quarantine(raw), "deliveries_quarantine")
-    return _replace(spark, cleaning.clean_deliveries(raw), "deliveries", schemas.DELIVERIES)
+    _replace(spark, base_dir, cleaning.delivery_quarantine(raw), "deliveries_quarantine")
+    return _replace(spark, base_dir, cleaning.clean_deliveries(raw), "deliveries", schemas.DELIVERIES)
 
 
 def run_normalize_recipes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write recipe_items and quarantine list elements that are not integers."""
     raw = Tables(spark, base_dir).raw("recipes")
-    _replace(spark, cleaning.recipe_quarantine(raw), "recipe_items_quarantine")
-    return _replace(spark, cleaning.normalize_recipes(raw), "recipe_items", schemas.RECIPE_ITEMS)
+    _replace(spark, base_dir, cleaning.recipe_quarantine(raw), "recipe_items_quarantine")
+    return _replace(spark, base_dir, cleaning.normalize_recipes(raw), "recipe_items", schemas.RECIPE_ITEMS)
 
 
 def run_load_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replace the valid ratings table; NULL and out-of-range scores go to quarantine."""
     raw = Tables(spark, base_dir).raw("ratings")
-    _replace(spark, cleaning.rating_quarantine(raw), "ratings_quarantine")
-    return _replace(spark, cleaning.valid_ratings(raw), "ratings", schemas.RATINGS)
+    _replace(spark, base_dir, cleaning.rating_quarantine(raw), "ratings_quarantine")
+    return _replace(spark, base_dir, cleaning.valid_ratings(raw), "ratings", schemas.RATINGS)
 
 
 def run_clean_couriers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the courier register with one row per courier."""
-    return _replace(spark, Tables(spark, base_dir).couriers, "couriers", schemas.COURIERS)
+    return _replace(spark, base_dir, Tables(spark, base_dir).couriers, "couriers", schemas.COURIERS)
 
 
 def run_lines_with_parsed_lists(spark: SparkSession, base_dir: str) -> DataFrame:

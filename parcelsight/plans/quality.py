@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from ..functions import expressions as X
 from ..operators.cleaning import with_clean_tables
+from ..operators.incremental import latest_ratings
+from ..sources import schemas
 from ..sources.tables import Tables
 
 
@@ -124,6 +126,13 @@ def run_ratings_without_delivery(spark: SparkSession, base_dir: str) -> DataFram
     return ratings_without_delivery(t.raw("ratings"), t.deliveries)
 
 
+def run_ratings_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One current rating per order: its last valid score in arrival order, across
+    every ``ratings*.parquet`` file of the folder."""
+    ratings = spark.read.schema(schemas.RATINGS).parquet(f"{base_dir}/ratings*.parquet")
+    return latest_ratings(ratings)
+
+
 # Reference SQL (DuckDB).
 
 ORDERS_WITHOUT_DELIVERY_SQL = with_clean_tables("""

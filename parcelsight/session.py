@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -51,3 +53,9 @@ def storage_root(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="parcelsight-"))
     return sc.getCheckpointDir().rstrip("/")
+
+
+def dataset_key(base_dir: str) -> str:
+    """Short stable name for a folder of raw tables, used to keep outputs of different
+    datasets apart under one storage root."""
+    return hashlib.sha1(os.path.abspath(base_dir).encode("utf-8")).hexdigest()[:12]

@@ -7,8 +7,11 @@ declared schema so a drifting file cannot change column types silently.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,3 +115,77 @@ def read_written(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+# Versioned tables. A write never replaces files in place: each run writes a new
+# version folder and then a small commit marker; readers take the newest
+# committed version, so a failed or concurrent write is never half-visible and
+# nothing earlier is deleted.
+
+def _stamp() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _markers(spark: SparkSession, folder: str, schema: str):
+    try:
+        return spark.read.option("recursiveFileLookup", "true").schema(schema).json(folder)
+    except AnalysisException:
+        return None
+
+
+def publish_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new version of table ``name`` under ``root``; return its folder."""
+    spark = df.sparkSession
+    version = _stamp()
+    path = f"{root}/{name}/data/v={version}"
+    write_table(df, path, mode="errorifexists", partition_by=partition_by)
+    marker = spark.createDataFrame([(version,)], "version string")
+    marker.coalesce(1).write.mode("errorifexists").json(f"{root}/{name}/_commits/{version}")
+    return path
+
+
+def current_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame | None:
+    """The newest committed version of table ``name``, or None if it was never written."""
+    markers = _markers(spark, f"{root}/{name}/_commits", "version string")
+    if markers is None:
+        return None
+    latest = markers.agg(F.max("version")).first()[0]
+    if latest is None:
+        return None
+    return read_written(spark, f"{root}/{name}/data/v={latest}", schema)
+
+
+def publish_batch(df: DataFrame, root: str, name: str, batch_id: int,
+                  partition_by: list[str] | None = None) -> str:
+    """Write one micro-batch of an append log. A replayed batch writes a new attempt
+    that supersedes the earlier one; readers use the newest attempt per batch."""
+    spark = df.sparkSession
+    attempt = _stamp()
+    path = f"{root}/{name}/data/batch_id={batch_id}/attempt={attempt}"
+    write_table(df, path, mode="errorifexists", partition_by=partition_by)
+    marker = spark.createDataFrame([(int(batch_id), attempt)], "batch_id long, attempt string")
+    marker.coalesce(1).write.mode("errorifexists").json(f"{root}/{name}/_commits/{batch_id}-{attempt}")
+    return path
+
+
+def committed_batches(spark: SparkSession, root: str, name: str, schema=None,
+                      before: int | None = None) -> DataFrame | None:
+    """Rows of every committed batch (newest attempt each), with a ``batch_id`` column.
+
+    ``before`` keeps only batches with a smaller id. Returns None when nothing
+    qualifies. Only the commit markers pass through the driver, one per batch.
+    """
+    markers = _markers(spark, f"{root}/{name}/_commits", "batch_id long, attempt string")
+    if markers is None:
+        return None
+    if before is not None:
+        markers = markers.filter(F.col("batch_id") < before)
+    latest = markers.groupBy("batch_id").agg(F.max("attempt").alias("attempt")).collect()
+    if not latest:
+        return None
+    base = f"{root}/{name}/data"
+    paths = [f"{base}/batch_id={r['batch_id']}/attempt={r['attempt']}" for r in latest]
+    reader = spark.read.option("basePath", base)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(*paths).drop("attempt")
