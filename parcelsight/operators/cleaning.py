@@ -2,9 +2,8 @@
 
 Every later analysis reads these outputs, never the raw tables. The cleaned
 lines and deliveries are both hash-partitioned on ``order_id`` (lines through an
-explicit repartition before the whole-row de-duplication, deliveries through the
-per-order de-duplication), so the central lines-deliveries join needs no
-further exchange.
+explicit repartition before the whole-row de-duplication, both sides the same
+way), so the central lines-deliveries join needs no further exchange.
 """
 
 from __future__ import annotations
@@ -59,10 +58,11 @@ def _parsed_measures(df: DataFrame) -> DataFrame:
 
 
 def _one_row_per_order(raw_deliveries: DataFrame) -> DataFrame:
-    """Repeated records of an order are copies; keep one, deterministically."""
-    rest = [c for c in DELIVERY_COLUMNS if c != "order_id"]
-    picked = raw_deliveries.groupBy("order_id").agg(F.min(F.struct(*rest)).alias("r"))
-    return picked.select("order_id", *[F.col(f"r.{c}").alias(c) for c in rest])
+    """Whole-row repeats kept once. Repeated records of an order are copies, so
+    this leaves one row per order; the repartition on ``order_id`` lets the
+    de-duplication run as a hash aggregate on the partitioning that the join
+    with the lines reuses."""
+    return raw_deliveries.repartition("order_id").select(*DELIVERY_COLUMNS).distinct()
 
 
 def typed_deliveries(raw_deliveries: DataFrame, dedupe: bool = True) -> DataFrame:

@@ -40,8 +40,7 @@ def pickup_time_by_courier(lines: DataFrame, deliveries: DataFrame) -> DataFrame
     agg = j.groupBy("courier_id").agg(
         F.sum(m * F.col("n_lines")).alias("s"),
         F.sum(F.when(m.isNotNull(), F.col("n_lines"))).alias("n"))
-    return (agg.select("courier_id", X.round_ratio("s", "n", 1).alias("avg_minutes"))
-            .orderBy(F.col("avg_minutes").asc_nulls_last(), "courier_id"))
+    return agg.select("courier_id", X.round_ratio("s", "n", 1).alias("avg_minutes"))
 
 
 def prep_time_by_order_size(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -61,8 +60,7 @@ def distance_by_customer(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     agg = j.groupBy("customer_id").agg(
         F.sum(X.distance_units("distance") * F.col("n_lines")).alias("s"),
         F.sum(F.when(F.col("distance").isNotNull(), F.col("n_lines"))).alias("n"))
-    return (agg.select("customer_id", X.round_ratio("s", F.col("n") * F.lit(UNITS), 1).alias("avg_km"))
-            .orderBy(F.col("avg_km").desc_nulls_last(), "customer_id"))
+    return agg.select("customer_id", X.round_ratio("s", F.col("n") * F.lit(UNITS), 1).alias("avg_km"))
 
 
 def distance_by_customer_per_order(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -94,8 +92,7 @@ def courier_success_rate(deliveries: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total"),
         F.sum(F.when(F.col("cancellation").isNull(), 1).otherwise(0)).alias("success"))
     rate = (F.col("success").cast("double") / F.col("total").cast("double")) * F.lit(100.0)
-    return (agg.select("courier_id", F.concat(X.number_to_text(rate), F.lit("%")).alias("success_rate"))
-            .orderBy(F.col("courier_id").asc_nulls_last()))
+    return agg.select("courier_id", F.concat(X.number_to_text(rate), F.lit("%")).alias("success_rate"))
 
 
 def delivery_summary(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -107,8 +104,7 @@ def delivery_summary(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     return (g.select(
         "customer_id", "order_id", "courier_id", "order_time", "pickup_time",
         X.minute_field("order_time", "pickup_time").cast("decimal(18,1)").alias("pickup_minutes"),
-        "duration", speed.cast("decimal(18,2)").alias("speed_kmh"), "n_items")
-        .orderBy("customer_id", "order_id", "order_time"))
+        "duration", speed.cast("decimal(18,2)").alias("speed_kmh"), "n_items"))
 
 
 def cancellation_reasons(deliveries: DataFrame) -> DataFrame:

@@ -24,8 +24,7 @@ def unique_orders(lines: DataFrame) -> DataFrame:
 def delivered_by_courier(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Delivered orders that have at least one line, per courier."""
     with_lines = delivered(deliveries).join(lines.select("order_id"), "order_id", "left_semi")
-    return (with_lines.groupBy("courier_id").agg(F.count(F.lit(1)).alias("n_orders"))
-            .orderBy(F.col("courier_id").asc_nulls_last()))
+    return with_lines.groupBy("courier_id").agg(F.count(F.lit(1)).alias("n_orders"))
 
 
 def delivered_by_product(lines: DataFrame, deliveries: DataFrame, products: DataFrame) -> DataFrame:
@@ -39,8 +38,7 @@ def customer_product_mix(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Lines per customer and product name, all orders."""
     per_id = lines.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
     named = per_id.join(products, "product_id")
-    return (named.groupBy("customer_id", "product_name").agg(F.sum("n").alias("n_items"))
-            .orderBy("customer_id", "product_name"))
+    return named.groupBy("customer_id", "product_name").agg(F.sum("n").alias("n_items"))
 
 
 def items_per_delivered_order(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -55,8 +53,7 @@ def changes_by_customer(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     unchanged = F.col("exclusions").isNull() & F.col("extras").isNull()
     return (delivered_lines(lines, deliveries).groupBy("customer_id").agg(
         F.sum(F.when(unchanged, 1).otherwise(0)).cast("long").alias("n_unchanged"),
-        F.sum(F.when(unchanged, 0).otherwise(1)).cast("long").alias("n_changed"))
-        .orderBy("customer_id"))
+        F.sum(F.when(unchanged, 0).otherwise(1)).cast("long").alias("n_changed")))
 
 
 def both_modifiers(lines: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -96,7 +96,7 @@ def revenue_by_day(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     j = delivered_lines(per_order, deliveries)
     return (j.groupBy("order_date").agg(
         F.count(F.lit(1)).alias("n_orders"), F.sum("n_lines").cast("long").alias("n_items"),
-        F.sum("price").cast("long").alias("revenue")).orderBy("order_date"))
+        F.sum("price").cast("long").alias("revenue")))
 
 
 def daily_order_kpis(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def daily_order_kpis(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
         F.sum(F.when(has & F.col("cancellation").isNull(), 1).otherwise(0)).cast("long").alias("n_delivered"),
         F.sum(F.when(has & F.col("cancellation").isNotNull(), 1).otherwise(0)).cast("long").alias("n_cancelled"),
         F.sum(F.when(has, 0).otherwise(1)).cast("long").alias("n_no_delivery"),
-        F.sum("n_lines").cast("long").alias("n_items")).orderBy("order_date"))
+        F.sum("n_lines").cast("long").alias("n_items")))
 
 
 def customer_order_summary(lines: DataFrame, deliveries: DataFrame) -> DataFrame:

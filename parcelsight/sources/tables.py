@@ -31,15 +31,27 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.RAW_SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+# Outcome of size checks, per application and table, so that a session checks
+# each lookup table once rather than once per query.
+_SIZE_CHECKS: dict[tuple[str, str], bool] = {}
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, key: str | None = None) -> DataFrame:
     """Mark ``df`` for a broadcast join only after checking it has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows. A larger table is returned
     unmarked, so the join is planned as a shuffle (or broadcast later by adaptive
-    execution if its runtime size turns out small).
+    execution if its runtime size turns out small). With ``key`` the outcome is
+    remembered for the rest of the application.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    cache_key = (df.sparkSession.sparkContext.applicationId, key) if key else None
+    if cache_key is not None and cache_key in _SIZE_CHECKS:
+        small = _SIZE_CHECKS[cache_key]
+    else:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if cache_key is not None:
+            _SIZE_CHECKS[cache_key] = small
+    return F.broadcast(df) if small else df
 
 
 @dataclass
@@ -88,17 +100,19 @@ class Tables:
 
     @property
     def products(self) -> DataFrame:
-        return self._memo("products", lambda: bounded_broadcast(self.raw("products")))
+        return self._memo("products", lambda: bounded_broadcast(
+            self.raw("products"), key=table_path(self.base_dir, "products")))
 
     @property
     def ingredients(self) -> DataFrame:
-        return self._memo("ingredients", lambda: bounded_broadcast(self.raw("ingredients")))
+        return self._memo("ingredients", lambda: bounded_broadcast(
+            self.raw("ingredients"), key=table_path(self.base_dir, "ingredients")))
 
     @property
     def recipe_items(self) -> DataFrame:
         from ..operators import cleaning
-        return self._memo("recipe_items",
-                          lambda: bounded_broadcast(cleaning.normalize_recipes(self.raw("recipes"))))
+        return self._memo("recipe_items", lambda: bounded_broadcast(
+            cleaning.normalize_recipes(self.raw("recipes")), key=table_path(self.base_dir, "recipes") + "#items"))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
