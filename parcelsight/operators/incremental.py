@@ -19,7 +19,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ..sources import schemas
 from ..sources.tables import committed_batches, publish_batch
 from . import cleaning
 
@@ -49,14 +51,14 @@ def insert_new_rows(spark: SparkSession, batch: DataFrame, root: str, log: str,
     """
     batch = batch.distinct()
     columns = batch.columns
-    earlier = committed_batches(spark, root, log, before=batch_id)
+    earlier = committed_batches(spark, root, log, schema=batch.schema, before=batch_id)
     if earlier is not None:
         keys = batch.select(partition_column).distinct()
         relevant = earlier.join(keys, partition_column, "left_semi")
         same = [batch[c].eqNullSafe(relevant[c]) for c in columns]
         batch = batch.join(relevant, same, "left_anti")
     path = publish_batch(batch, root, log, batch_id, partition_by=[partition_column])
-    return spark.read.parquet(path).select(*columns)
+    return spark.read.schema(batch.schema).parquet(path).select(*columns)
 
 
 def insert_new_lines(spark: SparkSession, raw_batch: DataFrame, root: str, batch_id: int,
@@ -70,9 +72,12 @@ def insert_new_lines(spark: SparkSession, raw_batch: DataFrame, root: str, batch
     return added.select(*cleaning.LINE_COLUMNS)
 
 
+LINES_LOG_SCHEMA = T.StructType(schemas.LINES.fields + [T.StructField("order_month", T.IntegerType())])
+
+
 def current_lines(spark: SparkSession, root: str, log: str = LINES_LOG) -> DataFrame | None:
     """The merged lines table: every committed batch's inserted rows."""
-    rows = committed_batches(spark, root, log)
+    rows = committed_batches(spark, root, log, schema=LINES_LOG_SCHEMA)
     return None if rows is None else rows.select(*cleaning.LINE_COLUMNS)
 
 
@@ -90,7 +95,7 @@ def upsert_deliveries(spark: SparkSession, raw_batch: DataFrame, root: str, batc
 
 def current_deliveries(spark: SparkSession, root: str, log: str = DELIVERIES_LOG) -> DataFrame | None:
     """One row per order: the record from the order's newest batch."""
-    rows = committed_batches(spark, root, log)
+    rows = committed_batches(spark, root, log, schema=schemas.DELIVERIES)
     if rows is None:
         return None
     rest = [c for c in cleaning.DELIVERY_COLUMNS if c != "order_id"]

@@ -202,4 +202,7 @@ def committed_batches(spark: SparkSession, root: str, name: str, schema=None,
     reader = spark.read.option("basePath", base)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(*paths).drop("attempt")
+    rows = reader.parquet(*paths).drop("attempt")
+    if "batch_id" not in rows.columns:
+        rows = rows.withColumn("batch_id", F.lit(None).cast("long"))
+    return rows
