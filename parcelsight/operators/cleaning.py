@@ -1,9 +1,10 @@
 """Cleaning jobs: raw order lines, delivery records, recipes, ratings and couriers.
 
-Every later analysis reads these outputs, never the raw tables. The cleaned
-lines and deliveries are both hash-partitioned on ``order_id`` (lines through an
-explicit repartition before the whole-row de-duplication, both sides the same
-way), so the central lines-deliveries join needs no further exchange.
+Every later analysis reads these outputs, never the raw tables. Both
+de-duplications combine repeats map-side before anything is shuffled, so a hot
+order or a large group of copied rows is collapsed in the tasks that read it and
+never lands whole in one task. The cleaned deliveries come out hash-partitioned
+on ``order_id``, which the lines-deliveries join reuses on that side.
 """
 
 from __future__ import annotations
@@ -35,10 +36,11 @@ def nullify_lines(raw_lines: DataFrame) -> DataFrame:
 def clean_lines(raw_lines: DataFrame) -> DataFrame:
     """Null the sentinel spellings in both modifier lists, then keep each distinct row once.
 
-    Two identical items of one order also merge. The repartition on ``order_id``
-    makes the de-duplication and every later per-order join share one shuffle.
+    Two identical items of one order also merge. Repeats are combined map-side
+    and the remaining rows are spread on all six columns, so the rows of one busy
+    order are not funnelled into a single task.
     """
-    return nullify_lines(raw_lines.repartition("order_id")).distinct()
+    return nullify_lines(raw_lines).distinct()
 
 
 def _parsed_measures(df: DataFrame) -> DataFrame:
@@ -58,11 +60,12 @@ def _parsed_measures(df: DataFrame) -> DataFrame:
 
 
 def _one_row_per_order(raw_deliveries: DataFrame) -> DataFrame:
-    """Whole-row repeats kept once. Repeated records of an order are copies, so
-    this leaves one row per order; the repartition on ``order_id`` lets the
-    de-duplication run as a hash aggregate on the partitioning that the join
-    with the lines reuses."""
-    return raw_deliveries.repartition("order_id").select(*DELIVERY_COLUMNS).distinct()
+    """One record per order. Repeated records of an order are copies of one
+    another, so keeping any one of them equals a whole-row distinct. Grouping on
+    ``order_id`` alone combines the copies map-side, shuffles at most one row per
+    order and task, and leaves the result partitioned on ``order_id`` for the
+    join with the lines."""
+    return raw_deliveries.select(*DELIVERY_COLUMNS).dropDuplicates(["order_id"])
 
 
 def typed_deliveries(raw_deliveries: DataFrame, dedupe: bool = True) -> DataFrame:

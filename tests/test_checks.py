@@ -1,8 +1,9 @@
 """Jobs whose result has no exact SQL statement, checked against brute force;
 invariants between jobs; and plan shape (no Python evaluation, no cartesian product,
-one exchange per side for the central join)."""
+repeats combined map-side before the central join's exchanges)."""
 
 import math
+import re
 
 import pandas as pd
 import pytest
@@ -90,7 +91,9 @@ def test_plan_has_no_python_or_cartesian_step(spark, name):
         assert bad not in plan, f"{name}: {bad}"
 
 
-def test_central_join_reuses_one_exchange_per_side(spark, base):
+def test_central_join_combines_repeats_before_shuffling(spark, base):
+    """Repeats are collapsed map-side before any exchange, and the deliveries'
+    de-duplication exchange on order_id is the one the join reuses."""
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     try:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -102,5 +105,13 @@ def test_central_join_reuses_one_exchange_per_side(spark, base):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "SortMergeJoin" in plan
-    hash_exchanges = plan.count("Exchange hashpartitioning")
-    assert hash_exchanges == 2, plan
+    lines = plan.splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    on_order_only = [i for i in exchanges if re.search(r"hashpartitioning\(order_id#\d+L, \d+\)", lines[i])]
+    assert len(on_order_only) == 2, plan
+    assert len(exchanges) == 3, plan
+    for i in exchanges:
+        below = lines[i + 1]
+        if "Sort [" in below:
+            below = lines[i + 2]
+        assert "Aggregate" in below and "partial" in below or "functions=[]" in below, plan
