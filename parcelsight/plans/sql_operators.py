@@ -18,7 +18,7 @@ from ..operators import cleaning
 from ..operators.cleaning import with_clean_tables
 from ..session import dataset_key, storage_root
 from ..sources import schemas
-from ..sources.tables import Tables, current_table, publish_table, read_written, write_table
+from ..sources.tables import Tables, bounded_broadcast, current_table, publish_table, read_written, write_table
 from .common import delivered, delivered_lines
 from .ingredients import LINE_MODIFIERS_CTE
 from .orders import DELIVERED_LINES_CTE
@@ -190,7 +190,7 @@ def join_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each line expanded into one row per known standard ingredient of its product."""
     t = Tables(spark, base_dir)
     bridge = t.recipe_items.join(t.ingredients, "ingredient_id")
-    return t.lines.join(F.broadcast(bridge), "product_id").select(
+    return t.lines.join(bounded_broadcast(bridge), "product_id").select(
         "order_id", "product_id", "ingredient_id", "ingredient_name")
 
 
