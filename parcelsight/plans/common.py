@@ -16,8 +16,8 @@ def delivered(deliveries: DataFrame) -> DataFrame:
 def delivered_lines(lines: DataFrame, deliveries: DataFrame, *delivery_columns: str) -> DataFrame:
     """Lines whose order has a delivery with NULL cancellation, with chosen delivery columns.
 
-    Both inputs are hash-partitioned on ``order_id`` by the cleaning jobs, so this
-    inner join runs without another exchange.
+    The cleaned deliveries are already hash-partitioned on ``order_id``, so only
+    the lines side is exchanged for this join.
     """
     d = delivered(deliveries).select("order_id", *delivery_columns)
     return lines.join(d, "order_id", "inner")
