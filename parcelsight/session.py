@@ -8,13 +8,20 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Settings the library relies on: UTC wall clock for zoneless timestamps and
-# adaptive execution so joins and shuffles are re-planned from runtime sizes.
+# Settings the library relies on: UTC wall clock for zoneless timestamps,
+# adaptive execution so joins and shuffles are re-planned from runtime sizes, and
+# a RocksDB state store so streaming state (the stream-stream join keeps both
+# sides with no watermark) lives on local disk rather than the executor heap,
+# checkpointed as changelogs. A restarted stream keeps the provider recorded in
+# its checkpoint.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
