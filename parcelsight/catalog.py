@@ -58,6 +58,7 @@ JOBS = {
     "hourly_delivery_performance": (couriers.run_hourly_delivery_performance,
                                     couriers.HOURLY_DELIVERY_PERFORMANCE_SQL),
     "courier_daily_activity": (couriers.run_courier_daily_activity, couriers.COURIER_DAILY_ACTIVITY_SQL),
+    "courier_weekly_scorecard": (couriers.run_courier_weekly_scorecard, couriers.COURIER_WEEKLY_SCORECARD_SQL),
     # Ingredients
     "shared_ingredients": (ingredients.run_shared_ingredients, ingredients.SHARED_INGREDIENTS_SQL),
     "standard_ingredients": (ingredients.run_standard_ingredients, ingredients.STANDARD_INGREDIENTS_SQL),
@@ -77,6 +78,7 @@ JOBS = {
     "net_revenue": (pricing.run_net_revenue, pricing.NET_REVENUE_SQL),
     "revenue_by_product": (pricing.run_revenue_by_product, pricing.REVENUE_BY_PRODUCT_SQL),
     "revenue_by_day": (pricing.run_revenue_by_day, pricing.REVENUE_BY_DAY_SQL),
+    "order_size_distribution": (pricing.run_order_size_distribution, pricing.ORDER_SIZE_DISTRIBUTION_SQL),
     "daily_order_kpis": (pricing.run_daily_order_kpis, pricing.DAILY_ORDER_KPIS_SQL),
     "customer_order_summary": (pricing.run_customer_order_summary, pricing.CUSTOMER_ORDER_SUMMARY_SQL),
     "customer_top_product": (pricing.run_customer_top_product, pricing.CUSTOMER_TOP_PRODUCT_SQL),

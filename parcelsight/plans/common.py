@@ -26,8 +26,8 @@ def delivered_lines(lines: DataFrame, deliveries: DataFrame, *delivery_columns:
 def order_line_counts(lines: DataFrame, *keys: str) -> DataFrame:
     """Per order (plus ``keys``): number of lines, lines with a product, and their price.
 
-    Grouping on ``order_id`` reuses the lines partitioning, so it costs no shuffle
-    and shrinks the input of any later per-order join.
+    Partial aggregation combines each order's lines map-side, and the result,
+    one row per order, is the smaller input of any later per-order join.
     """
     return lines.groupBy("order_id", *keys).agg(
         F.count(F.lit(1)).alias("n_lines"),

@@ -141,6 +141,34 @@ def pickup_elapsed_by_courier(lines: DataFrame, deliveries: DataFrame) -> DataFr
                       "n_orders")
 
 
+def courier_weekly_scorecard(lines: DataFrame, deliveries: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per courier and ISO week: delivered and cancelled orders, true mean minutes
+    from order to pickup (one decimal) and mean valid rating of delivered orders.
+
+    An order's week is the Monday of the ISO week of its earliest order time, and
+    its pickup minutes run from that time; a delivery record without lines has no
+    order time and is left out. Lines and ratings are first reduced to one row per
+    order, so the joins meet on the order key alone and a busy courier is summed
+    map-side.
+    """
+    placed = lines.groupBy("order_id").agg(F.min("order_time").alias("order_time"))
+    rated = ratings.groupBy("order_id").agg(F.sum("rating").alias("r_sum"), F.count("rating").alias("r_n"))
+    j = (deliveries.select("order_id", "courier_id", "pickup_time", "cancellation")
+         .join(placed, "order_id").join(rated, "order_id", "left"))
+    ok = F.col("cancellation").isNull()
+    secs = F.when(ok & F.col("pickup_time").isNotNull(), X.seconds_between("order_time", "pickup_time"))
+    week = F.date_trunc("week", F.col("order_time")).cast("date").alias("week_start")
+    agg = j.groupBy("courier_id", week).agg(
+        F.sum(F.when(ok, 1).otherwise(0)).cast("long").alias("n_delivered"),
+        F.sum(F.when(ok, 0).otherwise(1)).cast("long").alias("n_cancelled"),
+        F.sum(secs).alias("s"), F.count(secs).alias("n_s"),
+        F.sum(F.when(ok, F.col("r_sum"))).alias("r_sum"), F.sum(F.when(ok, F.col("r_n"))).alias("r_n"))
+    return agg.select(
+        "courier_id", "week_start", "n_delivered", "n_cancelled",
+        X.round_ratio("s", F.col("n_s") * F.lit(60), 1).alias("avg_pickup_minutes"),
+        (F.col("r_sum").cast("double") / F.col("r_n").cast("double")).alias("avg_rating"))
+
+
 def courier_pay_by_courier(deliveries: DataFrame, rate_per_km: Decimal = RATE_PER_KM) -> DataFrame:
     """Delivered orders, kilometres and pay (rate x exact km sum, two decimals) per courier."""
     agg = delivered(deliveries).groupBy("courier_id").agg(
@@ -244,6 +272,11 @@ def run_pickup_elapsed_by_courier(spark: SparkSession, base_dir: str) -> DataFra
     return pickup_elapsed_by_courier(t.lines, t.deliveries)
 
 
+def run_courier_weekly_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return courier_weekly_scorecard(t.lines, t.deliveries, t.ratings)
+
+
 def run_courier_pay_by_courier(spark: SparkSession, base_dir: str) -> DataFrame:
     return courier_pay_by_courier(Tables(spark, base_dir).deliveries)
 
@@ -326,6 +359,21 @@ SELECT courier_id, CAST({_round_ratio_sql('sum(s)', 'count(*) * 60', 1)} AS DECI
 FROM (SELECT DISTINCT order_id, order_time, courier_id,
         (epoch(pickup_time) - epoch(order_time))::BIGINT AS s
       FROM delivered_lines WHERE pickup_time IS NOT NULL) GROUP BY courier_id""", DELIVERED_LINES_CTE)
+COURIER_WEEKLY_SCORECARD_SQL = with_clean_tables(f"""
+SELECT courier_id, CAST(date_trunc('week', order_time) AS DATE) AS week_start,
+  count(*) FILTER (WHERE cancellation IS NULL) AS n_delivered,
+  count(*) FILTER (WHERE cancellation IS NOT NULL) AS n_cancelled,
+  CAST({_round_ratio_sql('sum(s)', 'count(s) * 60', 1)} AS DECIMAL(18,1)) AS avg_pickup_minutes,
+  CAST(sum(r_sum) FILTER (WHERE cancellation IS NULL) AS DOUBLE)
+    / sum(r_n) FILTER (WHERE cancellation IS NULL) AS avg_rating
+FROM (SELECT d.courier_id, d.cancellation, p.order_time, r.r_sum, r.r_n,
+        CASE WHEN d.cancellation IS NULL AND d.pickup_time IS NOT NULL
+             THEN (epoch(d.pickup_time) - epoch(p.order_time))::BIGINT END AS s
+      FROM deliveries d
+      JOIN (SELECT order_id, min(order_time) AS order_time FROM lines GROUP BY order_id) p ON p.order_id = d.order_id
+      LEFT JOIN (SELECT order_id, sum(rating) AS r_sum, count(rating) AS r_n FROM valid_ratings GROUP BY order_id) r
+        ON r.order_id = d.order_id)
+GROUP BY 1, 2""")
 COURIER_PAY_BY_COURIER_SQL = with_clean_tables("""
 SELECT courier_id, count(*) AS n_delivered,
   CAST(coalesce(sum(CAST(distance AS DECIMAL(18,6))), 0) AS DOUBLE) AS total_km,

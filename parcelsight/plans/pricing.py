@@ -99,6 +99,18 @@ def revenue_by_day(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
         F.sum("price").cast("long").alias("revenue")))
 
 
+def order_size_distribution(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Delivered orders and their revenue per order size (lines in the order).
+
+    Lines are summed per order before meeting the deliveries, so the join and the
+    final grouping see one row per order.
+    """
+    per_order = order_line_counts(lines)
+    j = delivered_lines(per_order, deliveries)
+    return j.groupBy(F.col("n_lines").alias("n_items")).agg(
+        F.count(F.lit(1)).alias("n_orders"), F.sum("price").cast("long").alias("revenue"))
+
+
 def daily_order_kpis(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per order date: orders placed, delivered, cancelled, without delivery, and lines."""
     per_order = order_line_counts(lines, F.to_date("order_time").alias("order_date"))
@@ -184,6 +196,11 @@ def run_revenue_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
     return revenue_by_product(t.lines, t.deliveries, t.products)
 
 
+def run_order_size_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return order_size_distribution(t.lines, t.deliveries)
+
+
 def run_revenue_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return revenue_by_day(t.lines, t.deliveries)
@@ -240,6 +257,10 @@ GROUP BY l.product_id, p.product_name""", DELIVERED_LINES_CTE)
 REVENUE_BY_DAY_SQL = with_clean_tables(f"""
 SELECT CAST(order_time AS DATE) AS order_date, count(DISTINCT order_id) AS n_orders, count(*) AS n_items,
   sum({_PRICE_SQL})::BIGINT AS revenue FROM delivered_lines GROUP BY 1""", DELIVERED_LINES_CTE)
+ORDER_SIZE_DISTRIBUTION_SQL = with_clean_tables(f"""
+SELECT n_items, count(*) AS n_orders, sum(price)::BIGINT AS revenue
+FROM (SELECT order_id, count(*) AS n_items, sum({_PRICE_SQL}) AS price FROM delivered_lines GROUP BY order_id)
+GROUP BY n_items""", DELIVERED_LINES_CTE)
 DAILY_ORDER_KPIS_SQL = with_clean_tables("""
 SELECT o.order_date, count(*) AS n_orders,
   count(*) FILTER (WHERE d.order_id IS NOT NULL AND d.cancellation IS NULL) AS n_delivered,

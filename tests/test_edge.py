@@ -148,3 +148,39 @@ def test_weekday_and_week_label(spark):
                                "t timestamp_ntz")
     got = df.select(X.weekday_name("t"), X.week_label(F.to_date("t"))).collect()
     assert [tuple(r) for r in got] == [("Monday   ", dt.date(2024, 3, 8)), ("Sunday   ", dt.date(2024, 3, 8))]
+
+
+@pytest.fixture(scope="module")
+def weekly_dir(spark):
+    later = T0 + dt.timedelta(hours=2)
+    next_week = T0 + dt.timedelta(days=7)
+    lines = [
+        (1, 10, 1, None, None, T0),              # order placed over two times: the earlier one counts
+        (1, 10, 2, None, None, later),
+        (1, 10, 2, None, None, later),           # whole-row repeat
+        (2, 11, 1, None, None, T0),              # cancelled
+        (3, 12, 1, None, None, next_week),       # delivered the following week
+    ]
+    deliveries = [
+        (1, 1, "2024-03-04 12:15:30", "10", "20", None),
+        (2, 1, None, None, None, "Customer Cancellation"),
+        (3, 1, "2024-03-11 12:30:00", "5", "10", None),
+        (9, 1, "2024-03-04 13:00:00", "3", "5", None),   # delivery record with no lines
+    ]
+    ratings = [(1, 4), (1, 4), (1, 2), (1, 9), (2, 5), (9, 1)]
+    return write_tables(spark, tempfile.mkdtemp(prefix="weekly-"), tables(lines, deliveries, ratings))
+
+
+def test_courier_weekly_scorecard(spark, weekly_dir):
+    rows = {(r["courier_id"], r["week_start"]): tuple(r)[2:]
+            for r in couriers.run_courier_weekly_scorecard(spark, weekly_dir).collect()}
+    assert rows == {
+        (1, dt.date(2024, 3, 4)): (1, 1, Decimal("15.5"), 3.0),
+        (1, dt.date(2024, 3, 11)): (1, 0, Decimal("30.0"), None),
+    }
+
+
+def test_order_size_distribution(spark, weekly_dir):
+    rows = {r["n_items"]: (r["n_orders"], r["revenue"])
+            for r in pricing.run_order_size_distribution(spark, weekly_dir).collect()}
+    assert rows == {2: (1, 22), 1: (1, 12)}
