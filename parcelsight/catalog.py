@@ -69,6 +69,7 @@ JOBS = {
     "ingredient_usage": (ingredients.run_ingredient_usage, ingredients.INGREDIENT_USAGE_SQL),
     "ingredient_usage_per_line": (ingredients.run_ingredient_usage_per_line,
                                   ingredients.INGREDIENT_USAGE_PER_LINE_SQL),
+    "ingredient_weekly_usage": (ingredients.run_ingredient_weekly_usage, ingredients.INGREDIENT_WEEKLY_USAGE_SQL),
     "modifier_counts": (ingredients.run_modifier_counts, ingredients.MODIFIER_COUNTS_SQL),
     "unknown_ingredient_refs": (ingredients.run_unknown_ingredient_refs, ingredients.UNKNOWN_INGREDIENT_REFS_SQL),
     # Pricing and business summaries
