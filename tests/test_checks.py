@@ -115,3 +115,10 @@ def test_central_join_combines_repeats_before_shuffling(spark, base):
         if "Sort [" in below:
             below = lines[i + 2]
         assert "Aggregate" in below and "partial" in below or "functions=[]" in below, plan
+
+
+def test_weekly_usage_sums_to_per_line_usage(spark, base):
+    weekly = {r[0]: r[1] for r in JOBS["ingredient_weekly_usage"][0](spark, base)
+              .groupBy("ingredient_name").agg(F.sum("quantity")).collect()}
+    whole = {r["ingredient_name"]: r["quantity"] for r in JOBS["ingredient_usage_per_line"][0](spark, base).collect()}
+    assert weekly == whole
