@@ -24,8 +24,9 @@ def orders_without_delivery(lines: DataFrame, deliveries: DataFrame) -> DataFram
 
 
 def deliveries_without_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Delivery records whose order has no lines."""
-    return (deliveries.join(lines.select("order_id"), "order_id", "left_anti")
+    """Delivery records whose order has no lines. The lines side is reduced to its
+    distinct order ids first, so a busy order's lines are collapsed map-side."""
+    return (deliveries.join(lines.select("order_id").distinct(), "order_id", "left_anti")
             .select("order_id", "courier_id", "cancellation"))
 
 
