@@ -22,8 +22,9 @@ def unique_orders(lines: DataFrame) -> DataFrame:
 
 
 def delivered_by_courier(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Delivered orders that have at least one line, per courier."""
-    with_lines = delivered(deliveries).join(lines.select("order_id"), "order_id", "left_semi")
+    """Delivered orders that have at least one line, per courier. The lines side is
+    reduced to distinct order ids (combined map-side) before the semi join."""
+    with_lines = delivered(deliveries).join(lines.select("order_id").distinct(), "order_id", "left_semi")
     return with_lines.groupBy("courier_id").agg(F.count(F.lit(1)).alias("n_orders"))
 
 

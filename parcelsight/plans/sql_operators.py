@@ -209,7 +209,8 @@ def join_anti(spark: SparkSession, base_dir: str) -> DataFrame:
     """Standard recipe rows of each (order, product) that no line of it excluded."""
     t = Tables(spark, base_dir)
     recipe = t.lines.select("order_id", "product_id").join(t.recipe_items, "product_id")
-    excluded = t.lines.select("order_id", "product_id", F.explode(X.parse_id_list("exclusions")).alias("ingredient_id"))
+    excluded = (t.lines.select("order_id", "product_id", F.explode(X.parse_id_list("exclusions")).alias("ingredient_id"))
+                .distinct())
     return recipe.join(excluded, ["order_id", "product_id", "ingredient_id"], "left_anti")
 
 
