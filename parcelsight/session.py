@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the library relies on: UTC wall clock for zoneless timestamps,
 # adaptive execution so joins and shuffles are re-planned from runtime sizes, and
@@ -44,22 +45,35 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def storage_root(spark: SparkSession) -> str:
     """Folder that holds the tables, checkpoints and quarantine outputs the jobs write.
 
-    It is the session's checkpoint directory (``spark.checkpoint.dir``), which on a
-    cluster names shared storage that every executor can reach. Only a local-mode
-    session without that setting gets a fresh folder of its own.
+    It is the configured ``spark.checkpoint.dir`` itself, which on a cluster names
+    shared storage that every executor can reach, so a later session with the same
+    setting finds what an earlier one wrote. Only a local-mode session without that
+    setting gets a fresh folder of its own.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir().rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="parcelsight-"))
-    return sc.getCheckpointDir().rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
+        configured = tempfile.mkdtemp(prefix="parcelsight-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    return configured.rstrip("/")
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new path under the storage root for a table that one run needs; Spark's file
+    system layer deletes it when the session's JVM ends."""
+    path = f"{storage_root(spark)}/scratch/{name}-{uuid.uuid4().hex}"
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+    return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a scratch path and read back, which cuts its lineage:
+    a lost executor costs no more than reading the files again."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def dataset_key(base_dir: str) -> str:
