@@ -8,6 +8,7 @@ the passage before it counts as a leak.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections.abc import Iterator
 
@@ -24,14 +25,18 @@ MIN_OVERLAP = 0.8
 INDEX_CHARS = 20_000_000  # of item texts that one index holds; more items make more indexes
 
 
+# Lower case, and a space for everything in ASCII that is neither letter nor digit.
+PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
+
+
 def words_of(text: str | None) -> list[bytes]:
-    return (text or "").encode().lower().split()
+    return (text or "").encode().translate(PLAIN).split()
 
 
-def question_and_answer(words: list[bytes]) -> tuple[list[bytes], list[bytes]]:
+def question_and_answer(text: str) -> tuple[list[bytes], list[bytes]]:
     """An item's last sentence is its answer; an item of one sentence has only a question."""
-    ends = [i + 1 for i, w in enumerate(words[:-1]) if w[-1:] in b".?!"]
-    return (words[:ends[-1]], words[ends[-1]:]) if ends else (words, [])
+    ends = [m.end() for m in re.finditer(r"[.?!]\s", text.rstrip())]
+    return (words_of(text[:ends[-1]]), words_of(text[ends[-1]:])) if ends else (words_of(text), [])
 
 
 def shingles(words: list[bytes], size: int = SHINGLE_WORDS) -> set:
@@ -47,10 +52,10 @@ class ItemIndex:
     """
 
     def __init__(self, items: list[tuple[object, str]]):
-        items = [(i, words_of(t)) for i, t in items]
-        items = [(i, w) for i, w in items if w]
+        items = [(i, t) for i, t in items if words_of(t)]
         self.ids = [i for i, _ in items]
-        self.parts = [[shingles(p) for p in question_and_answer(w)] for _, w in items]
+        self.parts = [[shingles(p) for p in question_and_answer(t)] for _, t in items]
+        items = [(i, words_of(t)) for i, t in items]
         self.longest = max((len(w) for _, w in items), default=0)
         lengths = np.array([len(w) for _, w in items], dtype=float)
         counts: dict[bytes, dict[int, int]] = {}
