@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 K1, B = 1.2, 0.75
 BLOCK = 16  # postings that share one bound
+COMMON = 0.3
 MIN_SCORE = 0.6  # of what the item's own text scores
 SHINGLE_WORDS = 5
 MIN_OVERLAP = 0.8
@@ -78,6 +79,14 @@ class ItemIndex:
             self.postings.append((at.tolist(), share.tolist(), [b[0] for b in blocks], [b[1] for b in blocks]))
             bounds.append(share.max())
         self.bounds = np.array([*bounds, 0.0])  # the last is for words that no item has
+        # Words of many items tell little: as long as they give no item more than COMMON of its
+        # score, a passage must earn the rest with other words before it is worth a search.
+        self.telling, common = self.bounds.copy(), np.zeros(len(items))
+        for t in sorted(range(len(self.postings)), key=lambda t: -len(self.postings[t][0])):
+            at, share = np.array(self.postings[t][0]), np.array(self.postings[t][1])
+            if (common[at] + share <= COMMON).all():
+                common[at] += share
+                self.telling[t] = 0
 
     def search(self, terms: list[int], least: float) -> list[tuple[int, float]]:
         """All items that the terms score at ``least`` or more, by block-max WAND."""
@@ -129,17 +138,16 @@ class ItemIndex:
         if not words or not self.ids:
             return {}
         terms = np.fromiter((self.term_of.get(w, -1) for w in words), np.int64, len(words))
-        # What a passage can score at most, repeats included, by running sums.
-        sums = np.r_[0.0, np.cumsum(self.bounds[terms])]
+        # What a passage can earn with telling words at most, repeats included, by running sums.
+        sums = np.r_[0.0, np.cumsum(self.telling[terms])]
         starts = np.arange(0, max(1, len(words) - self.longest), self.longest)
         ends = np.minimum(starts + 2 * self.longest, len(words))
         out: dict[int, tuple[float, float]] = {}
-        for start, end in zip(starts, ends):
-            if sums[end] - sums[start] < min_score - 1e-6:
-                continue
+        for n in np.flatnonzero(sums[ends] - sums[starts] >= min_score - COMMON - 1e-6):
+            start, end = starts[n], ends[n]
             own = np.unique(terms[start:end])
             own = own[own >= 0]
-            if self.bounds[own].sum() < min_score - 1e-6:
+            if self.telling[own].sum() < min_score - COMMON - 1e-6:
                 continue
             passage = None
             for item, score in self.search(own.tolist(), min_score):

@@ -5,7 +5,7 @@ are removed. Grouping every window of the corpus would shuffle several times its
 so a first pass counts in a sketch: each window is counted under its anchor, the run of
 few words inside it that hashes smallest, which equal windows share. Partition sketches
 are merged; their counts are never too low, so a window that the sketch has once is
-certainly unique. Only the others are grouped, exactly, in the second pass.
+certainly unique. Only the others are grouped, exactly, in the second pass, by block of neighbours with the same anchor.
 """
 
 from __future__ import annotations
@@ -19,13 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from ..session import stored
-
 WINDOW_WORDS = 20
-ANCHOR_WORDS = 5
+ANCHOR_WORDS = 10
 SKETCH_ROWS = 2
 SKETCH_BITS = 26  # the finished filter has 2^26 bits a sketch row, 16 MB in all, at any size of the corpus
 FACTOR = 0x9E3779B97F4A7C15
+LAST = (1 << 63) - 1
 FLUSH = 4_000_000  # counts that a task gathers before it hands them on
 
 
@@ -128,50 +127,88 @@ def repeated_filter(texts: DataFrame, window: int, size: int, bits: int) -> np.n
     return out.reshape(SKETCH_ROWS, -1)
 
 
-def repeated_windows(df: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW_WORDS,
-                     anchor_words: int = ANCHOR_WORDS, sketch_bits: int = SKETCH_BITS) -> DataFrame:
-    """One row (doc_id, text_hash, starts) for each document with windows that start earlier,
-    in a smaller doc_id or further up in the same document; starts are word numbers from 0."""
-    docs = df.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
-    marks = docs.sparkSession.sparkContext.broadcast(
-        repeated_filter(docs.select("text"), window, anchor_words, sketch_bits))
+def suspect_blocks(docs: DataFrame, marks, window: int, anchor_words: int, sketch_bits: int) -> DataFrame:
+    """The windows that the sketch has more than once, in blocks of neighbours with one anchor.
 
+    A row holds the block's first word and the 64-bit hashes of its windows; ``again`` has a
+    byte for each, 1 if the same document has that window further up, or is null if none is.
+    """
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, hashes = batch.column(0), batch.column(1)
-            rows, keys, starts, local = [], [], [], []
+            rows, anchor, starts, keys, again = [], [], [], [], []
             for i, text in enumerate(batch.column(2)):
                 words = word_hashes(text.as_py())
                 if len(words) < window:
                     continue
                 places, runs = anchors(words, window, anchor_words)
-                maybe = np.ones(len(runs), dtype=bool)
-                for row, c in zip(marks.value, cells(runs)):
+                first = np.flatnonzero(np.r_[True, places[1:] != places[:-1]])
+                chosen = runs[places[first]]
+                maybe = np.ones(len(chosen), dtype=bool)
+                for row, c in zip(marks.value, cells(chosen)):
                     c = c >> np.uint32(32 - sketch_bits)
                     maybe &= (row[c >> np.uint32(3)] >> (c & np.uint32(7)).astype(np.uint8) & 1).astype(bool)
-                at = np.flatnonzero(maybe[places])
-                if len(at):
-                    found = run_hashes(words, window)[at]
-                    first = np.zeros(len(at), dtype=bool)
-                    first[np.unique(found, return_index=True)[1]] = True
-                    rows.append(np.full(len(at), i))
-                    keys.append(found.view(np.int64))
-                    starts.append(at)
-                    local.append(~first)
+                if not maybe.any():
+                    continue
+                found = run_hashes(words, window)
+                repeat = np.ones(len(found), dtype=np.uint8)
+                repeat[np.unique(found, return_index=True)[1]] = 0
+                last = np.r_[first[1:], len(found)]
+                for n in np.flatnonzero(maybe):
+                    part = slice(first[n], last[n])
+                    keys.append(found[part].tobytes())
+                    again.append(repeat[part].tobytes() if repeat[part].any() else None)
+                rows.append(np.full(int(maybe.sum()), i))
+                anchor.append(chosen[maybe])
+                starts.append(first[maybe])
             if rows:
                 at = pa.array(np.concatenate(rows))
-                yield pa.record_batch([ids.take(at), hashes.take(at), pa.array(np.concatenate(keys)),
-                                       pa.array(np.concatenate(starts).astype(np.int32)), pa.array(np.concatenate(local))],
-                                      ["doc_id", "text_hash", "key", "start", "again"])
+                yield pa.record_batch([batch.column(0).take(at), batch.column(1).take(at),
+                                       pa.array(np.concatenate(anchor).view(np.int64)), pa.array(np.concatenate(starts).astype(np.int32)),
+                                       pa.array(keys, pa.binary()), pa.array(again, pa.binary())],
+                                      ["place", "text_hash", "anchor", "start", "keys", "again"])
+    return docs.mapInArrow(suspects, "place long, text_hash int, anchor long, start int, keys binary, again binary")
+
+
+def earlier_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For distinct blocks (anchor, keys, first) in the order of anchor and first: the blocks with
+    windows that a block of a smaller document has too, as a byte for each window."""
+    now, seen = None, {}
+    for batch in batches:
+        at, masks = [], []
+        for i, (anchor, keys, first) in enumerate(zip(*(c.to_pylist() for c in batch.columns[:3]))):
+            if anchor != now:
+                now, seen = anchor, {}
+            keys = memoryview(keys).cast("q")
+            mask = bytes([seen.setdefault(k, first) < first for k in keys])
+            at.append(i)
+            masks.append(mask if any(mask) else None)
+        at = pa.array(at, pa.int64())
+        yield pa.record_batch([batch.column(c).take(at) for c in (0, 3, 2)] + [pa.array(masks, pa.binary())],
+                              ["anchor", "block", "first", "mask"])
 
-    found = stored(docs.mapInArrow(suspects, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, "
-                                             "key long, start int, again boolean"), "windows")
-    first = (found.where("not again").groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-             .where("first < last").select("key", "first"))
-    earlier = found.where("not again").join(first, "key").where("doc_id > first")
-    return (earlier.select("doc_id", "text_hash", "start")
-            .union(found.where("again").select("doc_id", "text_hash", "start"))
-            .groupBy("doc_id", "text_hash").agg(F.collect_list("start").alias("starts")))
+
+def repeated_windows(df: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW_WORDS,
+                     anchor_words: int = ANCHOR_WORDS, sketch_bits: int = SKETCH_BITS) -> DataFrame:
+    """One row (place, text_hash, hits) for each document with windows that start earlier, in a
+    smaller doc_id or further up in the same document. ``place`` is the doc_id, for null the
+    largest long; hits has runs of windows by their first word, with a byte for each window.
+
+    Equal blocks are combined before the shuffle, so a passage that very many documents share
+    costs one row a task. Each distinct block is then compared with those of its anchor.
+    """
+    docs = df.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST)).alias("place"), F.hash(text).alias("text_hash"),
+                     F.col(text).alias("text"))
+    marks = docs.sparkSession.sparkContext.broadcast(
+        repeated_filter(docs.select("text"), window, anchor_words, sketch_bits))
+    blocks = suspect_blocks(docs, marks, window, anchor_words, sketch_bits)
+    distinct = blocks.groupBy("anchor", "keys").agg(F.min("place").alias("first"))
+    known = (distinct.withColumn("block", F.xxhash64("keys")).repartition("anchor").sortWithinPartitions("anchor", "first")
+             .mapInArrow(earlier_windows, "anchor long, block long, first long, mask binary"))
+    whole = F.expr("cast(repeat('\\u0001', cast(length(keys) / 8 as int)) as binary)")
+    hits = (blocks.withColumn("block", F.xxhash64("keys")).withColumn("whole", whole).drop("keys").join(known, ["anchor", "block"])
+            .select("place", "text_hash", "start", F.when(F.col("place") > F.col("first"), F.col("whole"))
+                    .otherwise(F.col("mask")).alias("mask"), "again").where("mask is not null or again is not null"))
+    return hits.groupBy("place", "text_hash").agg(F.collect_list(F.struct("start", "mask", "again")).alias("hits"))
 
 
 def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW_WORDS,
@@ -181,30 +218,30 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
     Every word under a window that starts earlier is removed. ``kept_text`` is the whole
     text, unchanged, where nothing was removed, else the kept words joined by one space.
     Null texts have no words and stay null. Of rows that repeat a doc_id none counts as
-    earlier than the other. A row without a doc_id counts as the last: it loses windows
-    that it repeats itself, and takes none from others. Columns that already have the new
+    earlier than the other. Rows without a doc_id, a whole number, count as the last. Columns that already have the new
     names are replaced.
     """
     made = ("kept_text", "n_words", "n_removed")
-    hits = repeated_windows(df, doc_id, text, window, anchor_words, sketch_bits).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("starts").alias("_starts"))
+    found = repeated_windows(df, doc_id, text, window, anchor_words, sketch_bits)
 
     @F.arrow_udf("struct<kept_text:string,n_words:bigint,n_removed:bigint>")
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, starts in batches:
+        for texts, hits in batches:
             kept, total, removed = [], [], []
-            for t, s in zip(texts, starts):
-                t = t.as_py()
+            for t, found in zip(texts.to_pylist(), hits.to_pylist()):
                 words = (t or "").encode().split()
                 total.append(len(words))
-                if not s.is_valid:
+                if not found:
                     kept.append(t)
                     removed.append(0)
                     continue
                 edges = np.zeros(len(words) + 1, dtype=np.int64)
-                at = np.unique(s.values.to_numpy())
-                edges[at] += 1
-                edges[at + window] -= 1
+                for hit in found:
+                    for mask in (hit["mask"], hit["again"]):
+                        if mask:
+                            at = hit["start"] + np.flatnonzero(np.frombuffer(mask, np.uint8))
+                            edges[at] += 1
+                            edges[at + window] -= 1
                 stay = np.flatnonzero(np.cumsum(edges[:-1]) == 0)
                 kept.append(b" ".join([words[i] for i in stay]).decode())
                 removed.append(len(words) - len(stay))
@@ -212,8 +249,10 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
                                               pa.array(removed, pa.int64())], list(made))
 
     rest = [c for c in df.columns if c not in made]
-    joined = df.join(hits, df[doc_id].eqNullSafe(F.col("_id")) & (F.xxhash64(df[text]) == F.col("_hash")), "left")
-    return joined.select(*[df[c] for c in rest], cut(df[text], F.col("_starts")).alias("_cut")).select(*rest, "_cut.*")
+    rows = df.select(F.struct(*rest).alias("row"), F.col(text).alias("text"), F.hash(text).alias("text_hash"),
+                     F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST)).alias("place"))
+    return (rows.join(found, ["place", "text_hash"], "left").select("row", cut("text", "hits").alias("cut"))
+            .select(*[F.col("row").getField(c).alias(c) for c in rest], "cut.*"))
 
 
 def kept_digest(cut: DataFrame) -> DataFrame:
