@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 K1, B = 1.2, 0.75
-BLOCK = 16  # postings that share one bound
-COMMON = 0.3
+BLOCK = 2  # postings, or items, that share one bound
 MIN_SCORE = 0.6  # of what the item's own text scores
 SHINGLE_WORDS = 5
 MIN_OVERLAP = 0.8
@@ -79,14 +79,24 @@ class ItemIndex:
             self.postings.append((at.tolist(), share.tolist(), [b[0] for b in blocks], [b[1] for b in blocks]))
             bounds.append(share.max())
         self.bounds = np.array([*bounds, 0.0])  # the last is for words that no item has
-        # Words of many items tell little: as long as they give no item more than COMMON of its
-        # score, a passage must earn the rest with other words before it is worth a search.
-        self.telling, common = self.bounds.copy(), np.zeros(len(items))
-        for t in sorted(range(len(self.postings)), key=lambda t: -len(self.postings[t][0])):
-            at, share = np.array(self.postings[t][0]), np.array(self.postings[t][1])
-            if (common[at] + share <= COMMON).all():
-                common[at] += share
-                self.telling[t] = 0
+        # The same bounds for blocks of neighbouring items, all words end to end.
+        blocks = [np.unique(np.array(p[0]) // BLOCK, return_index=True) for p in self.postings]
+        self.block_count = np.array([*(len(b[0]) for b in blocks), 0])
+        self.block_start = np.r_[0, np.cumsum(self.block_count)]
+        self.block_item = np.concatenate([b[0] for b in blocks] or [np.zeros(0, np.int64)])
+        self.block_bound = np.concatenate([np.maximum.reduceat(p[1], b[1]) for b, p in zip(blocks, self.postings)] or [np.zeros(0)])
+
+    def worth_a_search(self, terms: np.ndarray, passages: int, least: float) -> np.ndarray:
+        """The passages for which the bounds of any block of items add up to ``least``."""
+        half, size = np.arange(len(terms)) // self.longest, len(self.block_count)
+        own = np.unique(np.concatenate([half * size + terms, (half - 1) * size + terms])[np.tile(terms >= 0, 2)])
+        own = own[(own >= 0) & (own < passages * size)]
+        passage, term = own // size, own % size
+        count = self.block_count[term]
+        at = np.arange(count.sum()) + np.repeat(self.block_start[term] - np.cumsum(count) + count, count)
+        blocks = len(self.ids) // BLOCK + 1
+        sums = np.bincount(np.repeat(passage, count) * blocks + self.block_item[at], self.block_bound[at], passages * blocks)
+        return np.flatnonzero(sums.reshape(passages, blocks).max(axis=1) >= least - 1e-9)
 
     def search(self, terms: list[int], least: float) -> list[tuple[int, float]]:
         """All items that the terms score at ``least`` or more, by block-max WAND."""
@@ -137,20 +147,15 @@ class ItemIndex:
         words = words_of(text)
         if not words or not self.ids:
             return {}
-        terms = np.fromiter((self.term_of.get(w, -1) for w in words), np.int64, len(words))
-        # What a passage can earn with telling words at most, repeats included, by running sums.
-        sums = np.r_[0.0, np.cumsum(self.telling[terms])]
+        terms = np.fromiter(map(self.term_of.get, words, repeat(-1)), np.int64, len(words))
         starts = np.arange(0, max(1, len(words) - self.longest), self.longest)
         ends = np.minimum(starts + 2 * self.longest, len(words))
         out: dict[int, tuple[float, float]] = {}
-        for n in np.flatnonzero(sums[ends] - sums[starts] >= min_score - COMMON - 1e-6):
+        for n in self.worth_a_search(terms, len(starts), min_score):
             start, end = starts[n], ends[n]
-            own = np.unique(terms[start:end])
-            own = own[own >= 0]
-            if self.telling[own].sum() < min_score - COMMON - 1e-6:
-                continue
+            own = set(terms[start:end].tolist()) - {-1}
             passage = None
-            for item, score in self.search(own.tolist(), min_score):
+            for item, score in self.search(sorted(own), min_score):
                 passage = passage or [shingles(words[start:end], n) for n in range(1, SHINGLE_WORDS + 1)]
                 overlap = min(sum(s in passage[len(s) - 1] for s in part) / len(part) for part in self.parts[item] if part)
                 if overlap >= min_overlap and (score, overlap) > out.get(item, (0, 0)):

@@ -25,7 +25,7 @@ SKETCH_ROWS = 2
 SKETCH_BITS = 26  # the finished filter has 2^26 bits a sketch row, 16 MB in all, at any size of the corpus
 FACTOR = 0x9E3779B97F4A7C15
 LAST = (1 << 63) - 1
-FLUSH = 4_000_000  # counts that a task gathers before it hands them on
+FLUSH = 1_000_000  # counts that a task gathers before it hands them on
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -134,7 +134,7 @@ def suspect_blocks(docs: DataFrame, marks, window: int, anchor_words: int, sketc
     byte for each, 1 if the same document has that window further up, or is null if none is.
     """
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
             rows, anchor, starts, keys, again = [], [], [], [], []
             for i, text in enumerate(batch.column(2)):
                 words = word_hashes(text.as_py())
