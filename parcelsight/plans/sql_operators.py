@@ -84,16 +84,14 @@ def materialize_if_absent(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def retype_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Strip unit characters from the measures, then change their types in one projection."""
-    raw = cleaning.clean_deliveries(Tables(spark, base_dir).raw("raw_deliveries")).select("order_id")
     text = Tables(spark, base_dir).raw("raw_deliveries").select(
         "order_id",
         X.trim_characters(X.nullify_sentinels("distance"), "km ").alias("distance"),
         X.trim_characters(X.nullify_sentinels("duration"), "minutes ").alias("duration"),
         X.nullify_sentinels("pickup_time").alias("pickup_time")).distinct()
-    typed = text.select("order_id", F.col("distance").try_cast("double").alias("distance"),
-                        F.col("duration").try_cast("int").alias("duration"),
-                        F.col("pickup_time").try_cast("timestamp_ntz").alias("pickup_time"))
-    return raw.join(typed, "order_id")
+    return text.select("order_id", F.col("distance").try_cast("double").alias("distance"),
+                       F.col("duration").try_cast("int").alias("duration"),
+                       F.col("pickup_time").try_cast("timestamp_ntz").alias("pickup_time"))
 
 
 # Projections, filters and predicates.

@@ -143,7 +143,9 @@ def _stamp() -> str:
 def _markers(spark: SparkSession, folder: str, schema: str):
     try:
         return spark.read.option("recursiveFileLookup", "true").schema(schema).json(folder)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

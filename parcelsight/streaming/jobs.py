@@ -128,7 +128,7 @@ def run_stream_hourly_items(spark: SparkSession, base_dir: str) -> DataFrame:
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         added = incremental.insert_new_lines(s, batch, root, batch_id)
-        windowed = added.withColumn("window_start", F.date_trunc("hour", "order_time").cast("timestamp_ntz"))
+        windowed = added.withColumn("window_start", F.window("order_time", "1 hour").getField("start"))
         keyed = windowed.select("window_start", "order_id",
                                 incremental.month_key(F.col("window_start")).alias("window_month"))
         pairs = incremental.insert_new_rows(s, keyed, root, "pairs_log", batch_id, "window_month")
