@@ -81,7 +81,7 @@ def fit_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang", si
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     share = rows.groupBy("lang").agg((F.lit(float(sample_per_language)) / F.count("*")).alias("share"))
-    sample = (rows.join(share, "lang")
+    sample = (rows.join(F.broadcast(share), "lang")  # one row a language, as many as there are profiles
               .where((F.xxhash64("text") % 1_000_000 + 1_000_000) % 1_000_000 < F.col("share") * 1_000_000)
               .select("lang", "text"))
 
