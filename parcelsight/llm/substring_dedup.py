@@ -228,7 +228,8 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, hits in batches:
             kept, total, removed = [], [], []
-            for t, found in zip(texts.to_pylist(), hits.to_pylist()):
+            few = ((texts.slice(i, 500), hits.slice(i, 500)) for i in range(0, len(texts), 500))
+            for t, found in (pair for a, b in few for pair in zip(a.to_pylist(), b.to_pylist())):
                 words = (t or "").encode().split()
                 total.append(len(words))
                 if not found:
