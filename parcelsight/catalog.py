@@ -8,7 +8,8 @@ tables registered as views under their names; the tests compare the two.
 from __future__ import annotations
 
 from .operators import cleaning
-from .plans import couriers, ingredients, orders, preparation, pricing, quality, sql_operators
+from .plans import (accounts, couriers, customers, delivery_times, ingredients, orders, preparation, pricing, quality,
+                    sql_operators)
 from .streaming import jobs as streaming
 
 JOBS = {
@@ -84,6 +85,22 @@ JOBS = {
     "customer_order_summary": (pricing.run_customer_order_summary, pricing.CUSTOMER_ORDER_SUMMARY_SQL),
     "customer_top_product": (pricing.run_customer_top_product, pricing.CUSTOMER_TOP_PRODUCT_SQL),
     "approx_customers_by_month": (pricing.run_approx_customers_by_month, None),
+    # Orders, money and sign-ups counted once
+    "build_order_table": (accounts.run_build_order_table, accounts.BUILD_ORDER_TABLE_SQL),
+    "delivery_summary_with_rating": (accounts.run_delivery_summary_with_rating,
+                                     accounts.DELIVERY_SUMMARY_WITH_RATING_SQL),
+    "net_revenue_per_order": (accounts.run_net_revenue_per_order, accounts.NET_REVENUE_PER_ORDER_SQL),
+    "revenue_at_list_prices": (accounts.run_revenue_at_list_prices, accounts.REVENUE_AT_LIST_PRICES_SQL),
+    "signups_from_start_date": (accounts.run_signups_from_start_date, accounts.SIGNUPS_FROM_START_DATE_SQL),
+    # Customers and their baskets
+    "customer_retention": (customers.run_customer_retention, customers.CUSTOMER_RETENTION_SQL),
+    "products_ordered_together": (customers.run_products_ordered_together, customers.PRODUCTS_ORDERED_TOGETHER_SQL),
+    "excluded_share_by_recipe": (customers.run_excluded_share_by_recipe, customers.EXCLUDED_SHARE_BY_RECIPE_SQL),
+    # Time in deliveries
+    "courier_peak_load": (delivery_times.run_courier_peak_load, delivery_times.COURIER_PEAK_LOAD_SQL),
+    "courier_speed_trend": (delivery_times.run_courier_speed_trend, delivery_times.COURIER_SPEED_TREND_SQL),
+    "predict_delivery_minutes": (delivery_times.run_predict_delivery_minutes, None),
+    "late_arrival_report": (delivery_times.run_late_arrival_report, delivery_times.LATE_ARRIVAL_REPORT_SQL),
     # Data quality
     "orders_without_delivery": (quality.run_orders_without_delivery, quality.ORDERS_WITHOUT_DELIVERY_SQL),
     "deliveries_without_lines": (quality.run_deliveries_without_lines, quality.DELIVERIES_WITHOUT_LINES_SQL),

@@ -34,7 +34,7 @@ def revenue(lines: DataFrame, deliveries: DataFrame, special_id: int = X.PRICE_P
     return delivered_lines(per_order, deliveries).agg(F.sum("p").cast("long").alias("revenue"))
 
 
-def _known_extra_counts(df: DataFrame, keys: list[str], ingredients: DataFrame) -> DataFrame:
+def known_extra_counts(df: DataFrame, keys: list[str], ingredients: DataFrame) -> DataFrame:
     """Per group of ``keys``: k, the number of distinct known ids in ``extras``."""
     known = ingredients.select("ingredient_id", F.lit(1).alias("known")).distinct()
     ids = df.select(*keys, F.explode_outer(F.array_distinct(X.parse_id_list("extras"))).alias("ingredient_id"))
@@ -51,7 +51,7 @@ def revenue_with_extras(lines: DataFrame, deliveries: DataFrame, ingredients: Da
     neither holds a known id; each group pays once.
     """
     groups = delivered_lines(lines, deliveries).select("order_id", "product_id", "extras").distinct()
-    k = _known_extra_counts(groups, ["order_id", "product_id", "extras"], ingredients)
+    k = known_extra_counts(groups, ["order_id", "product_id", "extras"], ingredients)
     priced = (k.select("order_id", "product_id", F.when(F.col("k") >= 1, F.col("extras")).alias("g"), "k")
               .distinct())
     return priced.agg(
@@ -65,7 +65,7 @@ def revenue_per_line(lines: DataFrame, deliveries: DataFrame, ingredients: DataF
                      special_price: int = X.PRICE_PRODUCT, other_price: int = X.PRICE_OTHER) -> DataFrame:
     """Every delivered line pays its price plus min(k, max_charged); lines never merge."""
     dl = delivered_lines(lines, deliveries)
-    k = _known_extra_counts(dl, LINE_COLUMNS, ingredients)
+    k = known_extra_counts(dl, LINE_COLUMNS, ingredients)
     return k.agg(
         F.sum(_price(special_id, special_price, other_price)).cast("long").alias("base_revenue"),
         F.sum(F.least(F.col("k"), F.lit(max_charged))).cast("long").alias("extras_revenue"),

@@ -45,6 +45,19 @@ INGREDIENTS = T.StructType([
     T.StructField("ingredient_name", T.StringType()),
 ])
 
+PRICES = T.StructType([
+    T.StructField("product_id", T.LongType()),
+    T.StructField("valid_from", T.DateType()),
+    T.StructField("price", T.DecimalType(8, 2)),
+])
+
+ARRIVALS = T.StructType([
+    T.StructField("order_id", T.LongType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("order_time", T.TimestampNTZType()),
+    T.StructField("received_at", T.TimestampNTZType()),
+])
+
 # Cleaned outputs.
 LINES = RAW_LINES
 
@@ -70,4 +83,6 @@ RAW_SCHEMAS = {
     "products": PRODUCTS,
     "recipes": RECIPES,
     "ingredients": INGREDIENTS,
+    "prices": PRICES,
+    "arrivals": ARRIVALS,
 }

@@ -6,7 +6,8 @@ import pytest
 
 from parcelsight.session import build_session
 
-RAW_TABLES = ["raw_lines", "raw_deliveries", "ratings", "couriers", "products", "recipes", "ingredients"]
+RAW_TABLES = ["raw_lines", "raw_deliveries", "ratings", "couriers", "products", "recipes", "ingredients", "prices",
+              "arrivals"]
 
 
 def data_root() -> str:
