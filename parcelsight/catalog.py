@@ -28,6 +28,7 @@ JOBS = {
     "stream_hourly_items": (streaming.run_stream_hourly_items, streaming.STREAM_HOURLY_ITEMS_SQL),
     "stream_courier_status": (streaming.run_stream_courier_status, streaming.STREAM_COURIER_STATUS_SQL),
     "stream_daily_revenue": (streaming.run_stream_daily_revenue, pricing.REVENUE_BY_DAY_SQL),
+    "stream_order_status": (streaming.run_stream_order_status, streaming.STREAM_ORDER_STATUS_SQL),
     "ratings_latest": (quality.run_ratings_latest, None),
     # Order metrics
     "items_ordered": (orders.run_items_ordered, orders.ITEMS_ORDERED_SQL),

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from decimal import Decimal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from ..operators import cleaning
 from ..operators.cleaning import with_clean_tables
 from ..session import dataset_key, storage_root
 from ..sources import schemas
-from ..sources.tables import Tables, bounded_broadcast, current_table, publish_table, read_written, write_table
+from ..sources.tables import Tables, current_table, publish_table, read_written, write_table
 from .common import delivered, delivered_lines
 from .ingredients import LINE_MODIFIERS_CTE
 from .orders import DELIVERED_LINES_CTE
@@ -46,9 +47,11 @@ def declare_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def append_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Append the given courier rows, coerced to the declared types, to a new table."""
+    """Append the courier rows without a date, then those with one, to one table; both stay."""
     path = os.path.join(_root(spark, base_dir), "appended_couriers", os.urandom(6).hex())
-    write_table(_typed(Tables(spark, base_dir).raw("couriers"), schemas.COURIERS), path, mode="append")
+    couriers = _typed(Tables(spark, base_dir).raw("couriers"), schemas.COURIERS)
+    write_table(couriers.where("registration_date is null"), path, mode="append")
+    write_table(couriers.where("registration_date is not null"), path, mode="append")
     return read_written(spark, path, schemas.COURIERS)
 
 
@@ -67,9 +70,17 @@ def scan_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def materialize_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Store a query result as a new table (fails if the target exists), then read it."""
+    """Store a query result as a new table, then read it. A second attempt to create the table fails."""
     path = os.path.join(_root(spark, base_dir), "materialized_lines", os.urandom(6).hex())
-    write_table(Tables(spark, base_dir).lines, path, mode="errorifexists")
+    lines = Tables(spark, base_dir).lines
+    write_table(lines, path, mode="errorifexists")
+    try:
+        write_table(lines, path, mode="errorifexists")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
+    else:
+        raise RuntimeError(f"{path} was created twice")
     return read_written(spark, path, schemas.LINES)
 
 
@@ -188,7 +199,7 @@ def join_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each line expanded into one row per known standard ingredient of its product."""
     t = Tables(spark, base_dir)
     bridge = t.recipe_items.join(t.ingredients, "ingredient_id")
-    return t.lines.join(bounded_broadcast(bridge), "product_id").select(
+    return t.lines.join(bridge, "product_id").select(
         "order_id", "product_id", "ingredient_id", "ingredient_name")
 
 

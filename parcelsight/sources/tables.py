@@ -17,11 +17,6 @@ from pyspark.sql import functions as F
 
 from . import schemas
 
-# Largest row count of a lookup table that is still shipped whole to every task.
-# Above it the join falls back to the shuffle the planner chooses.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
@@ -31,36 +26,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.RAW_SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
-# Outcome of size checks, per application and table, so that a session checks
-# each lookup table once rather than once per query.
-_SIZE_CHECKS: dict[tuple[str, str], bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, key: str | None = None) -> DataFrame:
-    """Mark ``df`` for a broadcast join only after checking it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger table is returned
-    unmarked, so the join is planned as a shuffle (or broadcast later by adaptive
-    execution if its runtime size turns out small). With ``key`` the outcome is
-    remembered for the rest of the application.
-    """
-    cache_key = (df.sparkSession.sparkContext.applicationId, key) if key else None
-    if cache_key is not None and cache_key in _SIZE_CHECKS:
-        small = _SIZE_CHECKS[cache_key]
-    else:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        if cache_key is not None:
-            _SIZE_CHECKS[cache_key] = small
-    return F.broadcast(df) if small else df
-
-
 @dataclass
 class Tables:
     """Lazily read raw tables of one folder, plus their cleaned forms.
 
     Cleaned tables are plain lazy plans; nothing is computed until an action.
-    Lookup tables (products, ingredients, recipe items) are size-checked once and
-    broadcast when small.
+    Spark broadcasts lookup tables by their real size, at planning or while it runs.
     """
 
     spark: SparkSession
@@ -100,19 +71,16 @@ class Tables:
 
     @property
     def products(self) -> DataFrame:
-        return self._memo("products", lambda: bounded_broadcast(
-            self.raw("products"), key=table_path(self.base_dir, "products")))
+        return self._memo("products", lambda: self.raw("products"))
 
     @property
     def ingredients(self) -> DataFrame:
-        return self._memo("ingredients", lambda: bounded_broadcast(
-            self.raw("ingredients"), key=table_path(self.base_dir, "ingredients")))
+        return self._memo("ingredients", lambda: self.raw("ingredients"))
 
     @property
     def recipe_items(self) -> DataFrame:
         from ..operators import cleaning
-        return self._memo("recipe_items", lambda: bounded_broadcast(
-            cleaning.normalize_recipes(self.raw("recipes")), key=table_path(self.base_dir, "recipes") + "#items"))
+        return self._memo("recipe_items", lambda: cleaning.normalize_recipes(self.raw("recipes")))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:

@@ -18,6 +18,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import expressions as X
 from ..operators import cleaning, incremental
@@ -37,20 +38,22 @@ def read_stream(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
             .parquet(os.path.join(base_dir, f"{table}*.parquet")))
 
 
-def run_to_completion(df: DataFrame, root: str, handle_batch, name: str, continuous: bool = False) -> None:
+def start_stream(df: DataFrame, root: str, handle_batch, name: str, continuous: bool = False,
+                 output_mode: str = "append") -> StreamingQuery:
     """Drive ``df`` through ``handle_batch(batch_df, batch_id)`` with a checkpoint under ``root``.
 
-    ``continuous=False`` processes what is available and stops; ``True`` keeps the
-    query running on a one-minute trigger and returns the handle's caller nothing
-    until it is stopped.
+    ``continuous=False`` processes what is available and ends; ``True`` looks for new files every
+    minute until the returned query is stopped.
     """
-    writer = (df.writeStream.queryName(f"{name}_{os.path.basename(os.path.dirname(root))}")
+    writer = (df.writeStream.queryName(f"{name}_{os.path.basename(os.path.dirname(root))}").outputMode(output_mode)
               .option("checkpointLocation", os.path.join(root, "checkpoint"))
               .foreachBatch(handle_batch))
-    writer = writer.trigger(processingTime="1 minute") if continuous else writer.trigger(availableNow=True)
-    query = writer.start()
-    if not continuous:
-        query.awaitTermination()
+    return (writer.trigger(processingTime="1 minute") if continuous else writer.trigger(availableNow=True)).start()
+
+
+def run_to_completion(df: DataFrame, root: str, handle_batch, name: str) -> None:
+    """Process everything available, then return."""
+    start_stream(df, root, handle_batch, name).awaitTermination()
 
 
 def _empty(spark: SparkSession, schema) -> DataFrame:
@@ -210,6 +213,49 @@ def run_stream_daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     out = _sum_deltas(spark, root, "daily_deltas", ["order_date"], ["n_orders", "n_items", "revenue"])
     return out if out is not None else _empty(spark, DAILY_REVENUE_SCHEMA)
 
+# Order board: both inputs in one stream, one state an order.
+
+ORDER_STATUS_SCHEMA = "order_id bigint, order_time timestamp_ntz, n_items bigint, courier_id bigint, status string"
+
+
+def start_order_status(spark: SparkSession, base_dir: str, continuous: bool = True) -> StreamingQuery:
+    """Keep the order board current as lines and delivery records arrive, in any order.
+
+    Each distinct record counts once, however late it is repeated; the rows seen and the counts
+    of each order are streaming state. A batch writes only the orders that it changed. The
+    caller can await or stop the query; a later start on the same storage goes on from there.
+    """
+    lines = cleaning.nullify_lines(read_stream(spark, base_dir, "raw_lines"))
+    records = read_stream(spark, base_dir, "raw_deliveries").select(
+        "order_id", "courier_id", X.nullify_sentinels("cancellation").alias("cancellation"), F.lit(True).alias("assigned"))
+    orders = lines.unionByName(records, allowMissingColumns=True).dropDuplicates().groupBy("order_id").agg(
+        F.min("order_time").alias("order_time"), F.count_if(F.col("assigned").isNull()).alias("n_items"),
+        F.max("courier_id").alias("courier_id"),
+        F.when(F.max("assigned").isNull(), "open").when(F.max("cancellation").isNull(), "delivered")
+        .otherwise("cancelled").alias("status"))
+    root = stream_root(spark, base_dir, "stream_order_status")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        publish_batch(batch, root, "order_status_log", batch_id)
+
+    return start_stream(orders, root, handle, "stream_order_status", continuous, "update")
+
+
+def current_order_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The order board: each order as its newest batch left it."""
+    root = stream_root(spark, base_dir, "stream_order_status")
+    rows = committed_batches(spark, root, "order_status_log", schema=ORDER_STATUS_SCHEMA)
+    if rows is None:
+        return _empty(spark, ORDER_STATUS_SCHEMA)
+    rest = ["order_time", "n_items", "courier_id", "status"]
+    return (rows.groupBy("order_id").agg(F.max_by(F.struct(*rest), "batch_id").alias("newest"))
+            .select("order_id", *[F.col("newest").getField(c).alias(c) for c in rest]))
+
+
+def run_stream_order_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bring the order board up to date with all files that have arrived, and return it."""
+    start_order_status(spark, base_dir, continuous=False).awaitTermination()
+    return current_order_status(spark, base_dir)
 
 
 # Reference SQL (DuckDB) for the final state of the sinks.
@@ -222,3 +268,8 @@ SELECT courier_id, count(*) AS n_assigned,
   count(*) FILTER (WHERE cancellation IS NULL) AS n_delivered,
   count(*) FILTER (WHERE cancellation IS NOT NULL) AS n_cancelled
 FROM deliveries GROUP BY courier_id""")
+STREAM_ORDER_STATUS_SQL = with_clean_tables("""
+SELECT order_id, l.order_time, coalesce(l.n_items, 0) AS n_items, d.courier_id,
+  CASE WHEN d.order_id IS NULL THEN 'open' WHEN d.cancellation IS NULL THEN 'delivered' ELSE 'cancelled' END AS status
+FROM (SELECT order_id, min(order_time) AS order_time, count(*) AS n_items FROM lines GROUP BY order_id) l
+FULL JOIN deliveries d USING (order_id)""")
