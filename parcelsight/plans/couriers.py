@@ -31,8 +31,8 @@ def weekly_signups(couriers: DataFrame) -> DataFrame:
 def pickup_time_by_courier(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Mean minute field of (pickup - order time) over delivered lines, per courier.
 
-    Lines of an order are counted per order and order time first (no shuffle,
-    lines are partitioned by order), so the join carries one row per order.
+    Lines of an order are counted per order and order time first, so the join
+    carries one row per order.
     """
     per_order = lines.groupBy("order_id", "order_time").agg(F.count(F.lit(1)).alias("n_lines"))
     j = delivered_lines(per_order, deliveries, "courier_id", "pickup_time")

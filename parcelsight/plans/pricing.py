@@ -2,8 +2,7 @@
 
 Prices are parameters: ``special_price`` for ``special_id`` and ``other_price``
 for everything else, unknown and NULL products included. Line-level facts are
-first summed per order on the lines side (no shuffle: lines are partitioned by
-order), so joins with deliveries carry one row per order.
+first summed per order, so joins with deliveries carry one row per order.
 """
 
 from __future__ import annotations
