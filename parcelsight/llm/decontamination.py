@@ -2,8 +2,8 @@
 
 Items are few and passages many, so the items are indexed and each training passage is
 a query. Block-max WAND finds every item whose score passes the threshold without
-scoring the others; the question and the answer of such an item are then compared with
-the passage before it counts as a leak.
+scoring the others; the runs of words of such an item, and the words of its question and
+its answer, are then compared with the passage before it counts as a leak.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ BLOCK = 2  # postings, or items, that share one bound
 MIN_SCORE = 0.6  # of what the item's own text scores
 SHINGLE_WORDS = 5
 MIN_OVERLAP = 0.8
+MIN_WORDS = 0.5  # of the question's and of the answer's words; one may always be missing
 INDEX_CHARS = 20_000_000  # of item texts that one index holds; more items make more indexes
 
 
@@ -55,7 +56,8 @@ class ItemIndex:
     def __init__(self, items: list[tuple[object, str]]):
         items = [(i, t) for i, t in items if words_of(t)]
         self.ids = [i for i, _ in items]
-        self.parts = [[shingles(p) for p in question_and_answer(t)] for _, t in items]
+        self.runs = [shingles(words_of(t)) for _, t in items]
+        self.parts = [[(shingles(p), shingles(p, 1)) for p in question_and_answer(t) if p] for _, t in items]
         items = [(i, words_of(t)) for i, t in items]
         self.longest = max((len(w) for _, w in items), default=0)
         lengths = np.array([len(w) for _, w in items], dtype=float)
@@ -138,6 +140,19 @@ class ItemIndex:
             cursors = moved + cursors[pivot + 1:]
         return found
 
+    def overlap(self, item: int, passage: list[set]) -> float:
+        """The share of the item's runs of words in a passage, given as its runs of each length.
+
+        A copy in one piece is measured by all runs, so that a changed word counts the same
+        in a short answer as elsewhere, but needs words of both question and answer. Where
+        they stand apart, the runs of each count, the smaller share of the two.
+        """
+        def share(runs: set) -> float:
+            return sum(r in passage[len(r) - 1] for r in runs) / len(runs)
+        apart = min(share(runs) for runs, _ in self.parts[item])
+        both = all(len(words - passage[0]) <= max(1, (1 - MIN_WORDS) * len(words)) for _, words in self.parts[item])
+        return max(apart, share(self.runs[item])) if both else apart
+
     def leaks(self, text: str | None, min_score: float, min_overlap: float) -> dict[int, tuple[float, float]]:
         """Items that a passage of the text holds: number -> (score, overlap).
 
@@ -157,7 +172,7 @@ class ItemIndex:
             passage = None
             for item, score in self.search(sorted(own), min_score):
                 passage = passage or [shingles(words[start:end], n) for n in range(1, SHINGLE_WORDS + 1)]
-                overlap = min(sum(s in passage[len(s) - 1] for s in part) / len(part) for part in self.parts[item] if part)
+                overlap = self.overlap(item, passage)
                 if overlap >= min_overlap and (score, overlap) > out.get(item, (0, 0)):
                     out[item] = score, overlap
         return out
@@ -168,8 +183,8 @@ def find_leaks(df: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: st
                index_chars: int = INDEX_CHARS) -> DataFrame:
     """One row (doc_id, item_id, score, overlap) for each test item that a document holds.
 
-    ``score`` is BM25 as a share of the item's own, ``overlap`` the smaller share of the
-    question's and the answer's five-word runs found in the passage. Items without words and
+    ``score`` is BM25 as a share of the item's own, ``overlap`` the share of the item's
+    five-word runs found in the passage (see ``ItemIndex.overlap``). Items without words and
     null texts match nothing; equal items each return. An index holds about ``index_chars``
     characters of items; a larger benchmark is split over several indexes, which all
     documents query in turn, so what is sent to the tasks at once stays bounded.
