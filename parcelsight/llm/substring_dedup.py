@@ -26,6 +26,7 @@ SKETCH_BITS = 26  # the finished filter has 2^26 bits a sketch row, 16 MB in all
 FACTOR = 0x9E3779B97F4A7C15
 LAST = (1 << 63) - 1
 FLUSH = 1_000_000  # counts that a task gathers before it hands them on
+MANY_BLOCKS = 10_000  # different blocks of an anchor that one task compares
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -187,6 +188,21 @@ def earlier_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                               ["anchor", "block", "first", "mask"])
 
 
+def earlier_common_windows(blocks: DataFrame) -> DataFrame:
+    """What ``earlier_windows`` finds, and the other blocks too, window by window: for anchors
+    of a phrase that very many documents hold between different neighbours."""
+    windows = (blocks.select("anchor", F.xxhash64("keys").alias("block"), "first", "keys", F.expr("int(length(keys) / 8)").alias("n"))
+               .select("*", F.explode_outer(F.expr("sequence(0, n - 1)")).alias("at"))
+               .withColumn("window", F.expr("substring(keys, at * 8 + 1, 8)")).drop("keys"))
+    least = (windows.groupBy("anchor", "window").agg(F.min("first").alias("least"), F.max("first").alias("last"))
+             .where("least < last").select(F.col("anchor").alias("its_anchor"), "window", "least"))
+    # Joined by the window alone: Spark then shuffles both sides for it and can split a very common window.
+    found = (windows.join(least, "window", "left").groupBy("anchor", "block", "first", "n")
+             .agg(F.collect_set(F.expr("if(its_anchor = anchor and least < first, at, null)")).alias("found")))
+    mask = F.expr("unhex(array_join(transform(sequence(0, n - 1), i -> if(array_contains(found, i), '01', '00')), ''))")
+    return found.select("anchor", "block", "first", F.when(F.size("found") > 0, mask).alias("mask"))
+
+
 def repeated_windows(df: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW_WORDS,
                      anchor_words: int = ANCHOR_WORDS, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """One row (place, text_hash, hits) for each document with windows that start earlier, in a
@@ -194,16 +210,23 @@ def repeated_windows(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
     largest long; hits has runs of windows by their first word, with a byte for each window.
 
     Equal blocks are combined before the shuffle, so a passage that very many documents share
-    costs one row a task. Each distinct block is then compared with those of its anchor.
+    costs one row a task. Each distinct block is then compared with those of its anchor, in
+    one task unless the anchor has more than ``MANY_BLOCKS``.
     """
     docs = df.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST)).alias("place"), F.hash(text).alias("text_hash"),
                      F.col(text).alias("text"))
     marks = docs.sparkSession.sparkContext.broadcast(
         repeated_filter(docs.select("text"), window, anchor_words, sketch_bits))
     blocks = suspect_blocks(docs, marks, window, anchor_words, sketch_bits)
-    distinct = blocks.groupBy("anchor", "keys").agg(F.min("place").alias("first"))
-    known = (distinct.withColumn("block", F.xxhash64("keys")).repartition("anchor").sortWithinPartitions("anchor", "first")
-             .mapInArrow(earlier_windows, "anchor long, block long, first long, mask binary"))
+    # The null check, explode_outer and counting ``first`` keep the plans of all uses of the distinct
+    # blocks alike up to their shuffle, so that it is made once.
+    distinct = blocks.where("anchor is not null").groupBy("anchor", "keys").agg(F.min("place").alias("first"))
+    common = distinct.groupBy("anchor").agg(F.count("first").alias("blocks")).where(F.col("blocks") > MANY_BLOCKS)
+    distinct = distinct.join(F.broadcast(common), "anchor", "left")  # few anchors have that many
+    known = (distinct.where("blocks is null").select("anchor", "keys", "first", F.xxhash64("keys").alias("block"))
+             .repartition("anchor").sortWithinPartitions("anchor", "first")
+             .mapInArrow(earlier_windows, "anchor long, block long, first long, mask binary")
+             .union(earlier_common_windows(distinct.where("blocks is not null"))))
     whole = F.expr("cast(repeat('\\u0001', cast(length(keys) / 8 as int)) as binary)")
     hits = (blocks.withColumn("block", F.xxhash64("keys")).withColumn("whole", whole).drop("keys").join(known, ["anchor", "block"])
             .select("place", "text_hash", "start", F.when(F.col("place") > F.col("first"), F.col("whole"))

@@ -1,6 +1,6 @@
 """Texts that whole tables rarely hold: near copies, very common phrases, very long runs."""
 
-from parcelsight.llm import decontamination
+from parcelsight.llm import decontamination, substring_dedup
 
 
 def test_leak_with_a_changed_word_in_a_short_answer(spark):
@@ -17,3 +17,35 @@ def test_leak_with_a_changed_word_in_a_short_answer(spark):
     ], "doc_id long, text string")
     found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, items).collect()}
     assert found == {(1, 1), (2, 1), (4, 2)}
+
+
+def test_common_phrase_between_different_neighbours(spark, monkeypatch):
+    # Documents are made up for the test: one phrase in each, and some share a few words around it.
+    phrase = [f"p{n}" for n in range(24)]
+    docs = [(i, " ".join([*(f"a{i % 60}x{n}" for n in range(12)), *phrase, *(f"b{i % 70}x{n}" for n in range(12))]))
+            for i in range(200)]
+    most, plain = 20, substring_dedup.earlier_windows
+
+    def few_of_an_anchor(batches):
+        counts = {}
+
+        def counted():
+            for batch in batches:
+                for anchor in batch.column(0).to_pylist():
+                    counts[anchor] = counts.get(anchor, 0) + 1
+                    assert counts[anchor] <= most, "one task compares all blocks of a common phrase"
+                yield batch
+        return plain(counted())
+    monkeypatch.setattr(substring_dedup, "MANY_BLOCKS", most, raising=False)
+    monkeypatch.setattr(substring_dedup, "earlier_windows", few_of_an_anchor)
+    found = {r["doc_id"]: r["kept_text"] for r in substring_dedup.remove_repeats(
+        spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    seen = set()
+    for i, text in docs:
+        words, gone = text.split(), set()
+        for start in range(len(words) - 19):
+            window = tuple(words[start:start + 20])
+            if window in seen:
+                gone.update(range(start, start + 20))
+            seen.add(window)
+        assert found[i] == " ".join(w for n, w in enumerate(words) if n not in gone)
