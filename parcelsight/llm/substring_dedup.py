@@ -231,7 +231,8 @@ def repeated_windows(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
     hits = (blocks.withColumn("block", F.xxhash64("keys")).withColumn("whole", whole).drop("keys").join(known, ["anchor", "block"])
             .select("place", "text_hash", "start", F.when(F.col("place") > F.col("first"), F.col("whole"))
                     .otherwise(F.col("mask")).alias("mask"), "again").where("mask is not null or again is not null"))
-    return hits.groupBy("place", "text_hash").agg(F.collect_list(F.struct("start", "mask", "again")).alias("hits"))
+    # A set, as rows with the same id and text bring the same hits.
+    return hits.groupBy("place", "text_hash").agg(F.collect_set(F.struct("start", "mask", "again")).alias("hits"))
 
 
 def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW_WORDS,

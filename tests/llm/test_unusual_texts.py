@@ -49,3 +49,13 @@ def test_common_phrase_between_different_neighbours(spark, monkeypatch):
                 gone.update(range(start, start + 20))
             seen.add(window)
         assert found[i] == " ".join(w for n, w in enumerate(words) if n not in gone)
+
+
+def test_rows_with_one_id_and_text_share_their_hits(spark):
+    # Made up for the test: copies without an id, and copies with one.
+    text = " ".join(f"w{n}" for n in range(60))
+    docs = spark.createDataFrame([(1, text), *[(None, text)] * 40, *[(2, text)] * 40], "doc_id long, text string")
+    hits = [[h["start"] for h in r["hits"]] for r in substring_dedup.repeated_windows(docs).collect()]
+    assert len(hits) == 2 and all(len(h) == len(set(h)) for h in hits)
+    removed = sorted(r["n_removed"] for r in substring_dedup.remove_repeats(docs).collect())
+    assert removed == [0] + [60] * 80
