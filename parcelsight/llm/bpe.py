@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 # How byte-level vocabularies split a text before any merge.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 FRAGMENT_BYTES = 2048
+LONG_SPACE = 100_000  # characters of white space that the split pattern surely takes in one piece
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -49,12 +50,16 @@ def unsettled() -> re.Pattern:
     return re.compile("[\x1c-\x1f\ud800-\U0010ffff" + re.escape("".join(odd)) + "]")
 
 
+def has_long_space(text: str) -> bool:
+    return len(text) > LONG_SPACE and max(map(len, re.findall(r"\s+", text)), default=0) > LONG_SPACE
+
+
 class FragmentCodec:
     """Encodes and decodes as the tokenizer in a JSON file of the tokenizers library.
 
     Fragments go through the vocabulary's merges in one native call each. Those with
-    characters that libraries class differently, texts that spell out a special token,
-    and tokenizers that are not plain byte-level BPE are left to the tokenizer itself.
+    characters that libraries class differently or very long white space, texts that spell
+    out a special token, and tokenizers that are not plain byte-level BPE are left to the tokenizer itself.
     """
 
     def __init__(self, path: str, fragment_bytes: int = FRAGMENT_BYTES):
@@ -119,7 +124,7 @@ class FragmentCodec:
             return self._plain(text)
         odd = unsettled().search
         return np.concatenate([
-            self._plain(f) if odd(f) else self.id_of_rank[self.merger.encode_to_numpy(f, disallowed_special=())]
+            self._plain(f) if odd(f) or has_long_space(f) else self.id_of_rank[self.merger.encode_to_numpy(f, disallowed_special=())]
             for f in self.fragments(text)])
 
     def decode(self, ids: np.ndarray) -> str:

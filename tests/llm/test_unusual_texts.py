@@ -1,6 +1,11 @@
 """Texts that whole tables rarely hold: near copies, very common phrases, very long runs."""
 
-from parcelsight.llm import decontamination, substring_dedup
+import os
+
+import pytest
+from tokenizers import Tokenizer
+
+from parcelsight.llm import bpe, decontamination, substring_dedup
 
 
 def test_leak_with_a_changed_word_in_a_short_answer(spark):
@@ -59,3 +64,13 @@ def test_rows_with_one_id_and_text_share_their_hits(spark):
     assert len(hits) == 2 and all(len(h) == len(set(h)) for h in hits)
     removed = sorted(r["n_removed"] for r in substring_dedup.remove_repeats(docs).collect())
     assert removed == [0] + [60] * 80
+
+
+@pytest.mark.parametrize("space", [" ", "\n"])
+def test_ids_of_very_long_white_space(space):
+    text = f"Some words, {space * 1_200_000}and more words."
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    codec = bpe.FragmentCodec(path)
+    ids = codec.encode(text)
+    assert ids.tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert codec.decode(ids) == text
