@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_folders import data_dir
 from parcelsight.catalog import JOBS
 from parcelsight.plans import couriers, orders, pricing, quality
 from parcelsight.sources.tables import Tables

@@ -4,7 +4,7 @@
 import pytest
 
 from compare import assert_same_rows
-from conftest import data_dir
+from table_folders import data_dir
 from parcelsight.catalog import JOBS
 
 WITH_SQL = sorted(name for name, (_, sql) in JOBS.items() if sql is not None)

@@ -6,7 +6,7 @@ import re
 import shutil
 from statistics import median
 
-from conftest import data_dir
+from table_folders import data_dir
 from parcelsight.plans import accounts, customers, delivery_times, ingredients
 from parcelsight.sources import schemas
 from parcelsight.sources.tables import Tables

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
-from conftest import data_dir
+from table_folders import data_dir
 from parcelsight.operators import cleaning, incremental
 from parcelsight.plans import pricing
 from parcelsight.sources.tables import read_table
