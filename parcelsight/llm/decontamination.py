@@ -23,8 +23,9 @@ BLOCK = 2  # postings, or items, that share one bound
 MIN_SCORE = 0.6  # of what the item's own text scores
 SHINGLE_WORDS = 5
 MIN_OVERLAP = 0.8
-MIN_WORDS = 0.5  # of the question's and of the answer's words; one may always be missing
+MIN_WORDS = 0.5  # of the question's and of the answer's words; of two or more, one may always be missing
 INDEX_CHARS = 20_000_000  # of item texts that one index holds; more items make more indexes
+CELLS = 4_000_000  # passages times blocks of items whose bounds are added up at once
 
 
 # Lower case, and a space for everything in ASCII that is neither letter nor digit.
@@ -144,13 +145,15 @@ class ItemIndex:
         """The share of the item's runs of words in a passage, given as its runs of each length.
 
         A copy in one piece is measured by all runs, so that a changed word counts the same
-        in a short answer as elsewhere, but needs words of both question and answer. Where
-        they stand apart, the runs of each count, the smaller share of the two.
+        in a short answer as elsewhere, but needs words of both question and answer; a part of
+        one word needs that word. Where they stand apart, the runs of each count, the smaller
+        share of the two.
         """
         def share(runs: set) -> float:
             return sum(r in passage[len(r) - 1] for r in runs) / len(runs)
         apart = min(share(runs) for runs, _ in self.parts[item])
-        both = all(len(words - passage[0]) <= max(1, (1 - MIN_WORDS) * len(words)) for _, words in self.parts[item])
+        both = all(len(words - passage[0]) <= max(len(words) > 1, int((1 - MIN_WORDS) * len(words)))
+                   for _, words in self.parts[item])
         return max(apart, share(self.runs[item])) if both else apart
 
     def leaks(self, text: str | None, min_score: float, min_overlap: float) -> dict[int, tuple[float, float]]:
@@ -166,7 +169,10 @@ class ItemIndex:
         starts = np.arange(0, max(1, len(words) - self.longest), self.longest)
         ends = np.minimum(starts + 2 * self.longest, len(words))
         out: dict[int, tuple[float, float]] = {}
-        for n in self.worth_a_search(terms, len(starts), min_score):
+        few = max(1, CELLS // (len(self.ids) // BLOCK + 1))
+        worth = (i + n for i in range(0, len(starts), few)
+                 for n in self.worth_a_search(terms[starts[i]:ends[min(i + few, len(starts)) - 1]], len(starts[i:i + few]), min_score))
+        for n in worth:
             start, end = starts[n], ends[n]
             own = set(terms[start:end].tolist()) - {-1}
             passage = None

@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (bpe, decontamination, language_id, sharding, simhash, substring_dedup, token_files, url_filter,
-               vantage_tree, warc)
+from ..session import stored
+from . import (bpe, decontamination, fill_in_middle, filter_audit, language_id, sharding, simhash, substring_dedup,
+               token_files, url_filter, vantage_tree, warc)
 
 SHARDS = 8
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -80,3 +81,32 @@ def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every page's host, path and the verdict of the rule that fits its url best."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_filter.judge_urls(table(spark, base_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order, and how much of it was
+    labelled good or toxic. A: short texts. B: few different words. C: many capitals. D: characters
+    of code and tables. E: texts that an earlier document has too."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, base_dir, "documents").select(
+        "doc_id", "source", text.alias("text"), F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "").alias("words"))
+    found = stored(docs.select(
+        "doc_id", "source", F.unhex(F.sha2("text", 256)).alias("digest"), (F.size("words") < 200).alias("short"),
+        (100 * F.size(F.array_distinct("words")) < 50 * F.size("words")).alias("repetitive"),
+        (100 * F.regexp_count("text", F.lit("[A-Z]")) > 2 * F.length("text")).alias("loud"),
+        F.col("text").rlike("[#$%&*|]").alias("code")), "filter-results")
+    labels = table(spark, base_dir, "labels").groupBy("doc_id").agg(
+        F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    rows = filter_audit.with_later_copies(found, "doc_id", "digest", "copy").join(labels, "doc_id", "left")
+    filters = {"A": "short", "B": "repetitive", "C": "loud", "D": "code", "E": "copy"}
+    return filter_audit.audit_filters(rows, {name: F.col(c) for name, c in filters.items()}, F.col("source"),
+                                      {"good": F.col("good"), "toxic": F.col("toxic")})
+
+
+def middles_to_fill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How every document was cut for fill-in-the-middle training, with digests of the output and
+    of the text restored from it."""
+    made = fill_in_middle.with_middles(table(spark, base_dir, "documents").select("doc_id", "text"))
+    text = fill_in_middle.restored(F.col("fim_text"), F.col("form"))
+    return made.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("fim_text", 256).alias("output_sha256"), F.sha2(text, 256).alias("restored_sha256"))

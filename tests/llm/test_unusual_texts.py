@@ -24,6 +24,27 @@ def test_leak_with_a_changed_word_in_a_short_answer(spark):
     assert found == {(1, 1), (2, 1), (4, 2)}
 
 
+def test_a_one_word_answer_must_be_there(spark):
+    # Made up for the test.
+    question = "Which metal do the smiths of the upper valley mix with copper when they cast bells for the river towns?"
+    items = spark.createDataFrame([(1, f"{question} Tin.")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"Notes. {question} Tin."), (2, f"Notes. {question} Nobody knows."), (3, question)],
+                                 "doc_id long, text string")
+    assert [r["doc_id"] for r in decontamination.find_leaks(docs, items).collect()] == [1]
+
+
+def test_leaks_of_a_long_text_do_not_depend_on_how_many_passages_are_handled_at_once(monkeypatch):
+    # Made up for the test: an item stands at several places of a long text.
+    items = [(i, " ".join(f"w{i * 7 + n}" for n in range(30)) + f". Answer a{i}.") for i in range(50)]
+    text = " ".join(f"{' '.join(f'x{i}y{n}' for n in range(i * 13))} {t}" for i, t in items[::7])
+    index = decontamination.ItemIndex(items)
+    whole = index.leaks(text, decontamination.MIN_SCORE, decontamination.MIN_OVERLAP)
+    assert sorted(whole) == list(range(0, 50, 7))
+    for cells in (1, 60, 200):
+        monkeypatch.setattr(decontamination, "CELLS", cells)
+        assert index.leaks(text, decontamination.MIN_SCORE, decontamination.MIN_OVERLAP) == whole
+
+
 def test_common_phrase_between_different_neighbours(spark, monkeypatch):
     # Documents are made up for the test: one phrase in each, and some share a few words around it.
     phrase = [f"p{n}" for n in range(24)]
