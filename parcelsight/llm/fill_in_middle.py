@@ -83,7 +83,10 @@ def with_middles(df: DataFrame, doc_id: str = "doc_id", text: str = "text", **op
 
 def restored(fim_text: Column, form: Column, markers: tuple[str, str, str] = MARKERS) -> Column:
     """The text that an output of ``with_middles`` was made from."""
-    marker = "|".join(rf"\Q{m}\E" for m in markers)
-    parts = F.split(fim_text, marker)  # nothing stands before the first marker
-    return (F.when(form == "psm", F.concat(F.get(parts, 1), F.get(parts, 3), F.get(parts, 2)))
-            .when(form == "spm", F.concat(F.get(parts, 2), F.get(parts, 3), F.get(parts, 1))).otherwise(fim_text))
+    def between(start: str, end: str) -> Column:
+        return F.substring_index(F.substring_index(fim_text, start, -1), end, 1)
+
+    prefix, suffix, middle = markers  # each stands in the output once
+    last = F.substring_index(fim_text, middle, -1)
+    return (F.when(form == "psm", F.concat(between(prefix, suffix), last, between(suffix, middle)))
+            .when(form == "spm", F.concat(between(prefix, middle), last, between(suffix, prefix))).otherwise(fim_text))

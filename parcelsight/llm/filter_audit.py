@@ -19,10 +19,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MOST_FILTERS = 5
 PARTS_HELD = 4096  # parts whose counts a task gathers before it hands them on
 LAST = (1 << 63) - 1
+CAPITALS = bytes(range(65, 91))
+SYMBOLS = b"#$%&*|"  # of code and tables
+COUNTS = T.StructType([T.StructField(n, T.LongType()) for n in ("words", "different", "chars", "capitals", "symbols")])
 
 
 def survival_word(failing: list[Column]) -> Column:
@@ -148,3 +152,18 @@ def with_later_copies(df: DataFrame, doc_id: str, same: str, name: str = "later_
     first = (rows.groupBy(F.col(same).alias("_same")).agg(F.min("_place").alias("_first")))
     return (rows.join(first, (F.col("_place") == F.col("_first")) & F.col(same).eqNullSafe(F.col("_same")), "left")
             .withColumn(name, F.col("_first").isNull()).drop("_place", "_same", "_first"))
+
+
+@F.arrow_udf(COUNTS)
+def text_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Numbers of words (they end at ASCII white space), different words, characters, A-Z, and
+    symbols in each whole text; all zero for null."""
+    names = COUNTS.names
+    for texts in batches:
+        found = np.zeros((len(texts), len(names)), dtype=np.int64)
+        for row, text in zip(found, texts):
+            text = text.as_py() or ""
+            raw = text.encode()
+            words = raw.split()
+            row[:] = (len(words), len(set(words)), len(text), *(len(raw) - len(raw.translate(None, some)) for some in (CAPITALS, SYMBOLS)))
+        yield pa.StructArray.from_arrays([pa.array(c) for c in found.T.copy()], names)

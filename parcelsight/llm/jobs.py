@@ -87,19 +87,14 @@ def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """What five quality filters remove from each source, in every order, and how much of it was
     labelled good or toxic. A: short texts. B: few different words. C: many capitals. D: characters
     of code and tables. E: texts that an earlier document has too."""
-    text = F.coalesce("text", F.lit(""))
-    docs = table(spark, base_dir, "documents").select(
-        "doc_id", "source", text.alias("text"), F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "").alias("words"))
-    found = stored(docs.select(
-        "doc_id", "source", F.unhex(F.sha2("text", 256)).alias("digest"), (F.size("words") < 200).alias("short"),
-        (100 * F.size(F.array_distinct("words")) < 50 * F.size("words")).alias("repetitive"),
-        (100 * F.regexp_count("text", F.lit("[A-Z]")) > 2 * F.length("text")).alias("loud"),
-        F.col("text").rlike("[#$%&*|]").alias("code")), "filter-results")
+    counted = table(spark, base_dir, "documents").select(
+        "doc_id", "source", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest"), filter_audit.text_counts("text").alias("n"))
+    found = stored(counted.select("doc_id", "source", "digest", "n.*"), "text-counts")
     labels = table(spark, base_dir, "labels").groupBy("doc_id").agg(
         F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
     rows = filter_audit.with_later_copies(found, "doc_id", "digest", "copy").join(labels, "doc_id", "left")
-    filters = {"A": "short", "B": "repetitive", "C": "loud", "D": "code", "E": "copy"}
-    return filter_audit.audit_filters(rows, {name: F.col(c) for name, c in filters.items()}, F.col("source"),
+    filters = {"A": "words < 200", "B": "100 * different < 50 * words", "C": "100 * capitals > 2 * chars", "D": "symbols > 0", "E": "copy"}
+    return filter_audit.audit_filters(rows, {name: F.expr(fails) for name, fails in filters.items()}, F.col("source"),
                                       {"good": F.col("good"), "toxic": F.col("toxic")})
 
 

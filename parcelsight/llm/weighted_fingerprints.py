@@ -15,8 +15,9 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest
 
 SAMPLES = 64
@@ -83,11 +84,14 @@ def with_fingerprints(df: DataFrame, columns: dict[str, str], samples: int = SAM
     return df.withColumns({new: prints(F.col(text)) for text, new in columns.items()})
 
 
-def likeness(one: Column, other: Column) -> Column:
+@F.arrow_udf(T.DoubleType())
+def likeness(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Share of samples on which two fingerprints of one length agree, an estimate of the documents'
     generalised Jaccard similarity; null if either is."""
-    def samples(prints: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), (F.length(prints) / DIGITS).cast("int") - 1),
-                           lambda i: F.substr(prints, i * DIGITS + 1, F.lit(DIGITS)))
-    same = F.zip_with(samples(one), samples(other), lambda a, b: (a == b).cast("int"))
-    return F.aggregate(same, F.lit(0), lambda total, hit: total + hit) / F.size(same)
+    for pair in batches:
+        known = np.flatnonzero(pair[0].is_valid().to_numpy(False) & pair[1].is_valid().to_numpy(False))
+        one, other = (np.array(c.take(pa.array(known)).to_pylist(), dtype="S") for c in pair)
+        found = np.full(len(pair[0]), None, dtype=object)
+        if len(known):
+            found[known] = (one.view(f"S{DIGITS}").reshape(len(known), -1) == other.view(f"S{DIGITS}").reshape(len(known), -1)).mean(axis=1)
+        yield pa.array(found, pa.float64())

@@ -133,7 +133,7 @@ def test_fingerprints_of_unusual_texts(spark):
     found = {r["fingerprint"]: r["print"] for r in made.collect()}
     assert found[0] == found[1] == found[2] == "0" * 256 and found[5] == found[6]
     assert len({found[i] for i in (0, 3, 4, 5, 7, 8)}) == 6
-    pairs = made.crossJoin(made.select(F.col("print").alias("other")).limit(1)).select(
-        weighted_fingerprints.likeness(F.col("print"), F.col("print")).alias("own")).collect()
-    assert all(r["own"] == 1.0 for r in pairs)
+    pairs = made.withColumn("lost", F.when(F.col("text").isNotNull(), F.col("print")))
+    like = {r[0]: r[1] for r in pairs.select("fingerprint", weighted_fingerprints.likeness("print", "lost")).collect()}
+    assert like == {i: None if texts[i] is None else 1.0 for i in range(len(texts))}
     assert weighted_fingerprints.with_fingerprints(docs.where("false"), {"text": "print"}).count() == 0
