@@ -8,8 +8,9 @@ tables registered as views under their names; the tests compare the two.
 from __future__ import annotations
 
 from .operators import cleaning
-from .plans import (accounts, couriers, customers, delivery_times, ingredients, orders, preparation, pricing, quality,
-                    sql_operators)
+from .plans import (accounts, activity, couriers, customers, delivery_times, demand, ingredients, orders, preparation,
+                    pricing, quality, sales_reports, sql_operators)
+from .streaming import alerts
 from .streaming import jobs as streaming
 
 JOBS = {
@@ -29,6 +30,7 @@ JOBS = {
     "stream_courier_status": (streaming.run_stream_courier_status, streaming.STREAM_COURIER_STATUS_SQL),
     "stream_daily_revenue": (streaming.run_stream_daily_revenue, pricing.REVENUE_BY_DAY_SQL),
     "stream_order_status": (streaming.run_stream_order_status, streaming.STREAM_ORDER_STATUS_SQL),
+    "missing_delivery_alerts": (alerts.run_missing_delivery_alerts, alerts.MISSING_DELIVERY_ALERTS_SQL),
     "ratings_latest": (quality.run_ratings_latest, None),
     # Order metrics
     "items_ordered": (orders.run_items_ordered, orders.ITEMS_ORDERED_SQL),
@@ -97,7 +99,17 @@ JOBS = {
     "customer_retention": (customers.run_customer_retention, customers.CUSTOMER_RETENTION_SQL),
     "products_ordered_together": (customers.run_products_ordered_together, customers.PRODUCTS_ORDERED_TOGETHER_SQL),
     "excluded_share_by_recipe": (customers.run_excluded_share_by_recipe, customers.EXCLUDED_SHARE_BY_RECIPE_SQL),
+    "changes_made_together": (customers.run_changes_made_together, None),
+    "active_customers": (activity.run_active_customers, None),
+    "customer_sessions": (activity.run_customer_sessions, activity.CUSTOMER_SESSIONS_SQL),
+    "time_to_next_order": (activity.run_time_to_next_order, activity.TIME_TO_NEXT_ORDER_SQL),
+    # Sales at every level, and what to expect
+    "revenue_subtotals": (sales_reports.run_revenue_subtotals, sales_reports.REVENUE_SUBTOTALS_SQL),
+    "morning_report_corrections": (sales_reports.run_morning_report_corrections, sales_reports.MORNING_REPORT_CORRECTIONS_SQL),
+    "price_change_effect": (sales_reports.run_price_change_effect, sales_reports.PRICE_CHANGE_EFFECT_SQL),
+    "forecast_hourly_items": (demand.run_forecast_hourly_items, None),
     # Time in deliveries
+    "courier_success_change": (delivery_times.run_courier_success_change, delivery_times.COURIER_SUCCESS_CHANGE_SQL),
     "courier_peak_load": (delivery_times.run_courier_peak_load, delivery_times.COURIER_PEAK_LOAD_SQL),
     "courier_speed_trend": (delivery_times.run_courier_speed_trend, delivery_times.COURIER_SPEED_TREND_SQL),
     "predict_delivery_minutes": (delivery_times.run_predict_delivery_minutes, None),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +11,9 @@ from ..operators.cleaning import with_clean_tables
 from ..sources.tables import Tables
 from .ingredients import LINE_MODIFIERS_CTE
 
+MIN_SHARE = 0.0001  # of all lines that must make a set of changes
+MIN_LINES = 5
+
 
 def customer_retention(raw_lines: DataFrame) -> DataFrame:
     """Per month of first order and months since then: customers who ordered, and their share.
@@ -70,6 +74,34 @@ def excluded_share_by_recipe(lines: DataFrame, recipe_items: DataFrame, products
         n_excluded.alias("n_excluded"), F.when(n_items > 0, n_excluded / n_items).alias("share"))
 
 
+def changes_made_together(lines: DataFrame, ingredients: DataFrame, min_share: float = MIN_SHARE,
+                          min_lines: int = MIN_LINES) -> DataFrame:
+    """Sets of two or more ingredient changes that enough lines share, with their lift over chance.
+
+    A change is '-' or '+' and the id of a known ingredient. Frequent sets of any size come from
+    FP-growth, which hands each change the compressed lines that end with it, so no task sees all
+    lines and no set is tried that too few lines hold.
+    """
+    known = ingredients.agg(F.collect_set("ingredient_id")).scalar()
+
+    def known_ids(ids: str) -> F.Column:
+        return F.array_intersect(F.coalesce(X.parse_id_list(ids), F.array().cast("array<int>")), known)
+
+    def changes(ids: str, sign: str) -> F.Column:
+        return F.transform(ids, lambda i: F.concat(F.lit(sign), i.cast("string")))
+    baskets = (lines.select(known_ids("exclusions").alias("left_out"), known_ids("extras").alias("added"))
+               .select(F.concat(changes("left_out", "-"), changes("added", "+")).alias("items")))
+    total, changed = baskets.agg(F.count(F.lit(1)), F.count_if(F.size("items") > 0)).first()
+    enough = max(min_lines, min_share * total)
+    # FP-growth wants a share of the baskets; half a line less keeps rounding from losing a set.
+    share = min(1.0, max(0.0, (enough - 0.5) / max(1, changed)))
+    sets = (FPGrowth(itemsCol="items", minSupport=share).fit(baskets.where(F.size("items") > 0)).freqItemsets
+            .where(F.col("freq") >= enough).select(F.array_sort("items").alias("changes"), F.col("freq").alias("n_items")))
+    single = sets.where(F.size("changes") == 1).select(F.col("changes")[0].alias("change"), (F.col("n_items") / total).alias("share"))
+    return (sets.where(F.size("changes") > 1).select("*", F.explode("changes").alias("change")).join(single, "change")
+            .groupBy("changes", "n_items").agg((F.first("n_items") / total / F.product("share")).alias("lift")))
+
+
 # Jobs over a folder of raw tables.
 
 def run_customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -86,6 +118,11 @@ def run_excluded_share_by_recipe(spark: SparkSession, base_dir: str) -> DataFram
     return excluded_share_by_recipe(t.lines, t.recipe_items, t.products, t.ingredients)
 
 
+def run_changes_made_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return changes_made_together(t.lines, t.ingredients)
+
+
 # Reference SQL (DuckDB).
 
 CUSTOMER_RETENTION_SQL = """

@@ -17,6 +17,8 @@ from .common import delivered
 CUTOFF = "2025-10-01 00:00:00"
 EPOCH = "1970-01-01 00:00:00"
 DAY = 86400  # seconds
+MIN_CHANGE_SCORE = 12  # chance alone passes this about once in 2,000 tests
+MIN_SIDE = 30  # deliveries before and after a change
 
 
 def seconds(at: str) -> F.Column:
@@ -112,6 +114,31 @@ def late_arrival_report(arrivals: DataFrame) -> DataFrame:
                  F.min(F.when(late, F.col("order_time"))).alias("oldest_order_time")))
 
 
+def courier_success_change(lines: DataFrame, deliveries: DataFrame, min_score: float = MIN_CHANGE_SCORE,
+                           min_side: int = MIN_SIDE) -> DataFrame:
+    """The date that splits each courier's deliveries into the most different success rates.
+
+    The score of a split is that of a two-sample test of proportions. Deliveries are counted per
+    courier and date first, so a busy courier brings one row a date to the comparison.
+    """
+    known = deliveries.where("courier_id is not null").select("order_id", "courier_id", F.col("cancellation").isNull().cast("int").alias("ok"))
+    days = (order_times(lines).join(known, "order_id").groupBy("courier_id", F.to_date("order_time").alias("change_date"))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("ok").alias("ok")))
+    courier = Window.partitionBy("courier_id")
+    earlier = courier.orderBy("change_date").rowsBetween(Window.unboundedPreceding, -1)
+    splits = days.select(
+        "courier_id", "change_date", F.sum("n").over(earlier).alias("m"), F.sum("ok").over(earlier).alias("m_ok"),
+        F.sum("n").over(courier).alias("total"), F.sum("ok").over(courier).alias("total_ok")).withColumn("n", F.expr("total - m"))
+    splits = splits.where((F.col("m") >= min_side) & (F.col("n") >= min_side) & F.expr("total_ok > 0 and total_ok < total")).select(
+        "courier_id", "change_date", F.expr("m_ok / m").alias("rate_before"), F.expr("(total_ok - m_ok) / n").alias("rate_after"),
+        "m", "n", F.expr("total_ok / total").alias("p"))
+    scored = splits.withColumn("score", F.expr("pow(rate_before - rate_after, 2) * m * n / ((m + n) * p * (1 - p))"))
+    best = scored.withColumn("best", F.max("score").over(courier)).where(F.col("score") >= F.col("best") * (1 - 1e-9))
+    rest = ["rate_before", "rate_after", "score"]
+    return (best.groupBy("courier_id").agg(F.min_by(F.struct("change_date", *rest), "change_date").alias("at"))
+            .select("courier_id", "at.*", (F.col("at.score") >= min_score).alias("changed")))
+
+
 # Jobs over a folder of raw tables.
 
 def run_courier_peak_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -137,6 +164,11 @@ def run_late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return late_arrival_report(Tables(spark, base_dir).raw("arrivals"))
 
 
+def run_courier_success_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return courier_success_change(t.lines, t.deliveries)
+
+
 # Reference SQL (DuckDB).
 
 TRIPS_CTE = """
@@ -161,3 +193,22 @@ SELECT CAST(received_at AS DATE) AS received_date, source, count(*) AS n_records
 FROM (SELECT *, max(order_time) OVER (PARTITION BY source ORDER BY received_at
         RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS latest FROM arrivals)
 GROUP BY 1, 2"""
+COURIER_SUCCESS_CHANGE_SQL = with_clean_tables("""
+SELECT courier_id, change_date, a AS rate_before, b AS rate_after, score, score >= 12 AS changed
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY courier_id ORDER BY change_date) AS place
+  FROM (
+    SELECT *, max(score) OVER (PARTITION BY courier_id) AS best
+    FROM (
+      SELECT d.courier_id, s.day AS change_date, count(*) FILTER (WHERE d.day < s.day) AS m, count(*) FILTER (WHERE d.day >= s.day) AS n,
+        avg(ok) FILTER (WHERE d.day < s.day) AS a, avg(ok) FILTER (WHERE d.day >= s.day) AS b, avg(ok) AS p,
+        CASE WHEN p > 0 AND p < 1 THEN (a - b) ** 2 * m * n / ((m + n) * p * (1 - p)) END AS score
+      FROM dated d JOIN (SELECT DISTINCT courier_id, day FROM dated) s ON s.courier_id = d.courier_id
+      GROUP BY 1, 2)
+    WHERE m >= 30 AND n >= 30 AND score IS NOT NULL)
+  WHERE score >= best * (1 - 1e-9))
+WHERE place = 1""", """
+dated AS (
+  SELECT courier_id, day, CASE WHEN cancellation IS NULL THEN 1 ELSE 0 END AS ok
+  FROM deliveries JOIN (SELECT order_id, min(order_time)::DATE AS day FROM lines GROUP BY order_id) USING (order_id)
+  WHERE courier_id IS NOT NULL)""")

@@ -152,6 +152,14 @@ def publish_batch(df: DataFrame, root: str, name: str, batch_id: int,
     return path
 
 
+def batch_rows(spark: SparkSession, root: str, name: str, batch_id: int, schema) -> DataFrame | None:
+    """Rows of one committed batch (its newest attempt), or None if there is none. Looks at the
+    markers of that batch only, however many batches there are."""
+    markers = _markers(spark, f"{root}/{name}/_commits/{batch_id}-*", "batch_id long, attempt string")
+    attempt = markers.agg(F.max("attempt")).first()[0] if markers is not None else None
+    return None if attempt is None else read_written(spark, f"{root}/{name}/data/batch_id={batch_id}/attempt={attempt}", schema)
+
+
 def committed_batches(spark: SparkSession, root: str, name: str, schema=None,
                       before: int | None = None) -> DataFrame | None:
     """Rows of every committed batch (newest attempt each), with a ``batch_id`` column.
