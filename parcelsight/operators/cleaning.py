@@ -95,9 +95,10 @@ def clean_deliveries(raw_deliveries: DataFrame) -> DataFrame:
 
 
 def delivery_quarantine(raw_deliveries: DataFrame) -> DataFrame:
-    """Delivery records holding a measure that fits no accepted form, raw text kept."""
-    t = typed_deliveries(raw_deliveries)
-    return t.filter(F.size("bad_fields") > 0).select(
+    """Delivery records holding a measure that fits no accepted form, raw text kept. Copies are
+    dropped among these few records only, so the others are never shuffled."""
+    bad = typed_deliveries(raw_deliveries, dedupe=False).filter(F.size("bad_fields") > 0)
+    return bad.dropDuplicates(["order_id"]).select(
         "order_id", "courier_id",
         F.col("pickup_time_raw").alias("pickup_time"), F.col("distance_raw").alias("distance"),
         F.col("duration_raw").alias("duration"), F.col("cancellation_raw").alias("cancellation"),

@@ -29,17 +29,10 @@ def weekly_signups(couriers: DataFrame) -> DataFrame:
 
 
 def pickup_time_by_courier(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Mean minute field of (pickup - order time) over delivered lines, per courier.
-
-    Lines of an order are counted per order and order time first, so the join
-    carries one row per order.
-    """
-    per_order = lines.groupBy("order_id", "order_time").agg(F.count(F.lit(1)).alias("n_lines"))
-    j = delivered_lines(per_order, deliveries, "courier_id", "pickup_time")
-    m = X.minute_field("order_time", "pickup_time")
-    agg = j.groupBy("courier_id").agg(
-        F.sum(m * F.col("n_lines")).alias("s"),
-        F.sum(F.when(m.isNotNull(), F.col("n_lines"))).alias("n"))
+    """Mean minute field of (pickup - order time) over delivered lines, per courier."""
+    minutes = delivered_lines(lines, deliveries, "courier_id", "pickup_time").select(
+        "courier_id", X.minute_field("order_time", "pickup_time").alias("m"))
+    agg = minutes.groupBy("courier_id").agg(F.sum("m").alias("s"), F.count("m").alias("n"))
     return agg.select("courier_id", X.round_ratio("s", "n", 1).alias("avg_minutes"))
 
 
@@ -55,11 +48,8 @@ def prep_time_by_order_size(lines: DataFrame, deliveries: DataFrame) -> DataFram
 
 def distance_by_customer(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Line-weighted mean distance per customer, exact, one decimal."""
-    per_order = lines.groupBy("order_id", "customer_id").agg(F.count(F.lit(1)).alias("n_lines"))
-    j = delivered_lines(per_order, deliveries, "distance")
-    agg = j.groupBy("customer_id").agg(
-        F.sum(X.distance_units("distance") * F.col("n_lines")).alias("s"),
-        F.sum(F.when(F.col("distance").isNotNull(), F.col("n_lines"))).alias("n"))
+    agg = delivered_lines(lines, deliveries, "distance").groupBy("customer_id").agg(
+        F.sum(X.distance_units("distance")).alias("s"), F.count("distance").alias("n"))
     return agg.select("customer_id", X.round_ratio("s", F.col("n") * F.lit(UNITS), 1).alias("avg_km"))
 
 

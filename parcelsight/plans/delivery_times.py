@@ -74,7 +74,7 @@ def learn_delivery_minutes(orders: DataFrame) -> DataFrame:
     the median of all durations and the median minutes a kilometre.
     """
     known = orders.where("duration is not null").select(
-        F.ceil("distance").cast("int").alias("km"), F.col("duration").cast("double").alias("minutes"),
+        F.ceil("distance").try_cast("int").alias("km"), F.col("duration").cast("double").alias("minutes"),
         F.when(F.col("distance") > 0, F.col("duration") / F.col("distance")).alias("per_km"))
     return (known.where("km is not null").withColumn("per_km", F.lit(None).cast("double"))
             .unionByName(known.withColumn("km", F.lit(None).cast("int")))
@@ -88,7 +88,7 @@ def predict_delivery_minutes(orders: DataFrame, model: DataFrame) -> DataFrame:
     usual = model.where("km is null")
     reachable = F.when(F.col("distance") < 1000, F.col("distance"))  # km; no courier drives farther
     expected = F.coalesce("minutes", reachable * usual.select("per_km").scalar(), usual.select("minutes").scalar())
-    return (orders.withColumn("km", F.ceil("distance").cast("int")).join(by_km, "km", "left")
+    return (orders.withColumn("km", F.ceil("distance").try_cast("int")).join(by_km, "km", "left")
             .select("order_id", "order_time", "duration",
                     F.when(expected.isNotNull(), F.greatest(expected, F.lit(1.0))).alias("predicted_minutes")))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 import uuid
 
@@ -78,5 +79,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def dataset_key(base_dir: str) -> str:
     """Short stable name for a folder of raw tables, used to keep outputs of different
-    datasets apart under one storage root."""
-    return hashlib.sha1(os.path.abspath(base_dir).encode("utf-8")).hexdigest()[:12]
+    datasets apart under one storage root. A URI such as ``hdfs://...`` names the folder by
+    itself; only a plain path depends on the working directory."""
+    folder = base_dir.rstrip("/") if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", base_dir) else os.path.abspath(base_dir)
+    return hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12]

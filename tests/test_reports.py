@@ -7,7 +7,9 @@ import shutil
 from statistics import median
 
 from table_folders import data_dir
-from parcelsight.plans import accounts, customers, delivery_times, ingredients
+from parcelsight.operators import cleaning
+from parcelsight.plans import accounts, couriers, customers, delivery_times, ingredients, sql_operators
+from parcelsight.session import dataset_key
 from parcelsight.sources import schemas
 from parcelsight.sources.tables import Tables
 from parcelsight.streaming import jobs as streaming
@@ -90,3 +92,53 @@ def test_order_board_can_run_until_stopped(spark):
     query.processAllAvailable()
     query.stop()
     assert not query.isActive
+
+
+def test_storage_key_of_a_remote_folder(monkeypatch, tmp_path):
+    before = dataset_key("hdfs://store/raw"), dataset_key(str(tmp_path))
+    monkeypatch.chdir(tmp_path)
+    assert (dataset_key("hdfs://store/raw/"), dataset_key(".")) == before
+
+
+def test_averages_join_lines_before_grouping(spark):
+    """Lines are exchanged twice: for their distinct rows and for the join."""
+    t, plans = Tables(spark, data_dir("sf0.001")), []
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for job in (couriers.pickup_time_by_courier, couriers.distance_by_customer):
+            plans.append(job(t.lines, t.deliveries)._jdf.queryExecution().executedPlan().toString())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    for plan in plans:  # the other two are the deliveries and the result
+        assert plan.count("Exchange hashpartitioning") == 4, plan
+
+
+def test_only_unparseable_records_are_shuffled_for_quarantine(spark):
+    # Made up for the test.
+    raw = spark.createDataFrame([(1, 7, None, "n/a", "25", None)] * 3 + [(2, 7, None, "3km", "25 mins", None)],
+                                "order_id long, courier_id long, pickup_time string, distance string, duration string, cancellation string")
+    bad = cleaning.delivery_quarantine(raw)
+    assert [(r["order_id"], r["distance"], r["bad_fields"]) for r in bad.collect()] == [(1, "n/a", ["distance"])]
+    plan = bad._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Filter")
+
+
+def test_retyped_columns(spark, tmp_path):
+    # Made up for the test: the unit forms couriers type, junk, and nothing.
+    raw = [(1, 7, "2025-01-02 03:04:05", "12.5km", "25 minutes", None), (2, 7, "null", "13 km", "30mins", ""), (3, 7, "", "n/a", "", None),
+           (1, 7, "2025-01-02 03:04:05", "12.5km", "25 minutes", None)]
+    spark.createDataFrame(raw, schemas.RAW_SCHEMAS["raw_deliveries"]).write.parquet(f"{tmp_path}/raw_deliveries.parquet")
+    found = {r["order_id"]: tuple(r)[1:] for r in sql_operators.retype_columns(spark, str(tmp_path)).collect()}
+    assert found == {1: (12.5, 25, at("2025-01-02 03:04:05")), 2: (13.0, 30, None), 3: (None, None, None)}
+
+
+def test_a_mistyped_distance_does_not_stop_the_prediction(spark):
+    # Made up for the test.
+    orders = spark.createDataFrame([(1, at("2025-01-01"), 20, 2.0), (2, at("2025-01-01"), 30, 99999999999.0)],
+                                   "order_id long, order_time timestamp_ntz, duration int, distance double")
+    found = delivery_times.predict_delivery_minutes(orders, delivery_times.learn_delivery_minutes(orders)).collect()
+    assert len(found) == 2 and all(1 <= r["predicted_minutes"] < 1000 for r in found)
