@@ -19,20 +19,21 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 PROFILE_SIZE = 300  # n-grams of a profile, and at most as many of a text
 SAMPLE_PER_LANGUAGE = 2000  # about how many labelled texts of a language the fit reads
+GRAMS_AT_ONCE = 2_000_000  # that a task counts together
 SPACE = 32
 
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
-    """For each code point up to U+1FFFF whether it is a letter; higher ones are ideographs."""
-    return np.fromiter((chr(i).isalpha() for i in range(0x20000)), bool, 0x20000)
+    """For each code point whether it is a letter."""
+    return np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
 
 
 def grams(text: str | None) -> np.ndarray:
     """The 1- to 3-grams of lower-cased letters within words padded by a space, repeats
     included, each packed into an integer of 21 bits a character."""
     codes = np.frombuffer((" " + (text or "").lower() + " ").encode("utf-32-le", "replace"), dtype="<u4").astype(np.int64)
-    codes[~_letters()[np.minimum(codes, 0x1FFFF)] & (codes < 0x20000)] = SPACE
+    codes[~_letters()[codes]] = SPACE
     gap = codes == SPACE
     codes = codes[np.r_[True, ~(gap[1:] & gap[:-1])]]
     if len(codes) < 3:
@@ -76,23 +77,28 @@ def fit_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang", si
                  sample_per_language: int = SAMPLE_PER_LANGUAGE) -> RankProfiles:
     """Learn one profile for each language in ``lang``; rows without a text or label are skipped.
 
-    The fit reads a sample of about ``sample_per_language`` texts a language, chosen by a
-    hash of the text so that reruns agree. Only the finished profiles reach the driver.
+    The fit reads a sample of about ``sample_per_language`` different texts a language, chosen by
+    a hash of the text so that reruns agree; copies count once. Only the finished profiles reach
+    the driver.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    share = rows.groupBy("lang").agg((F.lit(float(sample_per_language)) / F.count("*")).alias("share"))
+    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(text).alias("hash")).dropna()
+    share = rows.groupBy("lang").agg((F.lit(float(sample_per_language)) / F.approx_count_distinct("hash")).alias("share"))
     sample = (rows.join(F.broadcast(share), "lang")  # one row a language, as many as there are profiles
-              .where((F.xxhash64("text") % 1_000_000 + 1_000_000) % 1_000_000 < F.col("share") * 1_000_000)
-              .select("lang", "text"))
+              .where(F.expr("pmod(hash, 1000000)") < F.col("share") * 1_000_000)
+              .dropDuplicates(["lang", "hash"]).select("lang", "text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = np.array(batch.column(0).to_pylist(), dtype=object)
             for one in sorted(set(langs)):
-                texts = batch.column(1).take(pa.array(np.flatnonzero(langs == one)))
-                found, counts = np.unique(np.concatenate([grams(t.as_py()) for t in texts]), return_counts=True)
-                yield pa.record_batch([pa.array([one] * len(found), pa.string()), found, counts.astype(np.int64)],
-                                      ["lang", "gram", "n"])
+                texts, parts = batch.column(1).take(pa.array(np.flatnonzero(langs == one))), []
+                for n, text in enumerate(texts, 1):
+                    parts.append(grams(text.as_py()))
+                    if n == len(texts) or sum(map(len, parts)) > GRAMS_AT_ONCE:
+                        found, counts = np.unique(np.concatenate(parts), return_counts=True)
+                        yield pa.record_batch([pa.array([one] * len(found), pa.string()), found, counts.astype(np.int64)],
+                                              ["lang", "gram", "n"])
+                        parts.clear()
 
     place = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = (sample.mapInArrow(count, "lang string, gram long, n long")
@@ -108,7 +114,7 @@ def identify_languages(df: DataFrame, profiles: RankProfiles, text: str = "text"
     """``df`` with ``lang_pred`` and ``score`` (0 to 1) for every whole text.
 
     Null, empty and letterless texts get ``und`` and 0, as does everything if no language
-    was learned; ties go to the alphabetically first language. Columns that already have
+    was learned; ties go to the alphabetically first language. Repeated rows each return. Columns that already have
     these names are replaced.
     """
     @F.arrow_udf("struct<lang_pred:string,score:double>")

@@ -156,7 +156,9 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, group_limit:
     rows = prints.select(F.lit(0).cast("long").alias("key"), "fp", F.lit(0).alias("free"))
     links, parts = None, int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for width in (32, 16, 8):
-        found = stored(_link(_signatures(rows.repartition(parts, "fp"), width), max_bits, group_limit if width > 8 else 1 << 11), "near")
+        # By a hash of it, or Spark would keep the few partitions that grouping by ``fp`` left.
+        spread = rows.repartition(parts, F.xxhash64("fp"))
+        found = stored(_link(_signatures(spread, width), max_bits, group_limit if width > 8 else 1 << 11), "near")
         near = found.where("free < 0").select("a", "b")
         links = near if links is None else links.union(near)
         rows = found.where("free >= 0").select(F.col("a").alias("key"), F.col("b").alias("fp"), "free")

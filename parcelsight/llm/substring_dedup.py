@@ -167,7 +167,7 @@ def suspect_blocks(docs: DataFrame, marks, window: int, anchor_words: int, sketc
                                        pa.array(np.concatenate(anchor).view(np.int64)), pa.array(np.concatenate(starts).astype(np.int32)),
                                        pa.array(keys, pa.binary()), pa.array(again, pa.binary())],
                                       ["place", "text_hash", "anchor", "start", "keys", "again"])
-    return docs.mapInArrow(suspects, "place long, text_hash int, anchor long, start int, keys binary, again binary")
+    return docs.mapInArrow(suspects, "place long, text_hash long, anchor long, start int, keys binary, again binary")
 
 
 def earlier_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,7 +213,7 @@ def repeated_windows(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
     costs one row a task. Each distinct block is then compared with those of its anchor, in
     one task unless the anchor has more than ``MANY_BLOCKS``.
     """
-    docs = df.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST)).alias("place"), F.hash(text).alias("text_hash"),
+    docs = df.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST)).alias("place"), F.xxhash64(text).alias("text_hash"),
                      F.col(text).alias("text"))
     marks = docs.sparkSession.sparkContext.broadcast(
         repeated_filter(docs.select("text"), window, anchor_words, sketch_bits))
@@ -274,7 +274,7 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
                                               pa.array(removed, pa.int64())], list(made))
 
     rest = [c for c in df.columns if c not in made]
-    rows = df.select(F.struct(*rest).alias("row"), F.col(text).alias("text"), F.hash(text).alias("text_hash"),
+    rows = df.select(F.struct(*rest).alias("row"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"),
                      F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST)).alias("place"))
     return (rows.join(found, ["place", "text_hash"], "left").select("row", cut("text", "hits").alias("cut"))
             .select(*[F.col("row").getField(c).alias(c) for c in rest], "cut.*"))

@@ -162,13 +162,13 @@ def read_token_files(files: DataFrame) -> DataFrame:
         for batch in batches:
             for path, base in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 file = TokenFile(path)
-                starts, sums = file.starts.values(), []
+                doc_ids = file.doc_ids()
                 for i in range(0, len(file), 1024):
-                    at = starts[i:i + 1025]
+                    at = np.array([file.starts[n] for n in range(i, min(i + 1024, len(file)) + 1)])
                     ids = file.read(at[0], at[-1]).astype("<u4")
-                    sums += [zlib.crc32(ids[a:b]) for a, b in zip(at[:-1] - at[0], at[1:] - at[0])]
-                yield pa.record_batch([pa.array(file.doc_ids(), pa.int64()), pa.array(base + starts[:-1]), pa.array(np.diff(starts)),
-                                       pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
+                    sums = [zlib.crc32(ids[a:b]) for a, b in zip(at[:-1] - at[0], at[1:] - at[0])]
+                    yield pa.record_batch([pa.array(doc_ids[i:i + 1024], pa.int64()), pa.array(base + at[:-1]), pa.array(np.diff(at)),
+                                           pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
     table = files.sparkSession.createDataFrame(rows, "path string, base long").repartition(max(1, len(rows)))
     return table.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 

@@ -108,7 +108,7 @@ def nearest(df: DataFrame, queries: F.Column, k: int = 20, factor: float = 1.0,
 
     Rows without an id and vectors that are null, empty, zero or hold null or non-finite
     components take no part; vectors are compared with those of the same length. A row's own
-    id is never its neighbour. Vectors are dealt out by a hash of their id to shards of about
+    id is never its neighbour. Of rows that repeat an id, the one with the smallest vector counts. Vectors are dealt out by a hash of their id to shards of about
     ``shard_rows``; blocks of queries meet every shard, and only the best of a shard go on.
     """
     rows = df.where(F.col(vec_id).isNotNull() & usable(vector)).select(
@@ -123,6 +123,10 @@ def nearest(df: DataFrame, queries: F.Column, k: int = 20, factor: float = 1.0,
             group = group.combine_chunks()
             ids = group.column("id").to_numpy()
             values = group.column("v").combine_chunks().flatten().to_numpy()
+            if len(np.unique(ids)) < len(ids):  # rows of one id are all here
+                order = np.lexsort((*values.reshape(len(ids), -1).T[::-1], ids))
+                order = order[np.unique(ids[order], return_index=True)[1]]
+                ids, values = ids[order], values.reshape(-1, key[0].as_py())[order]
             return pa.table({"dim": pa.array([key[0].as_py()], pa.int32()), "part": pa.array([key[1].as_py()], pa.int64()),
                              "ids": pa.array([ids.tobytes()], pa.binary()), "vs": pa.array([values.tobytes()], pa.binary())})
         part = F.expr(f"pmod(xxhash64(id), {parts})")

@@ -2,10 +2,12 @@
 
 import os
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from parcelsight.llm import bpe, decontamination, substring_dedup
+from parcelsight.llm import bpe, decontamination, language_id, substring_dedup, token_files, vantage_tree
 
 
 def test_leak_with_a_changed_word_in_a_short_answer(spark):
@@ -95,3 +97,27 @@ def test_ids_of_very_long_white_space(space):
     ids = codec.encode(text)
     assert ids.tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
     assert codec.decode(ids) == text
+
+
+def test_language_needs_letters_and_learns_from_different_texts(spark):
+    # Made up for the test: many copies of one text, a few others, and texts without a letter.
+    rows = [("la casa es grande", "es")] * 400 + [(f"el perro {w} corre", "es") for w in ("negro", "blanco")] + [("the house is big", "en")]
+    profiles = language_id.fit_profiles(spark.createDataFrame(rows, "text string, lang string"), sample_per_language=1000)
+    assert profiles.predict("los perros corren")[0] == "es" and profiles.predict("this house")[0] == "en"
+    flag = "\U0001f3f4\U000e0067\U000e0062\U000e007f"  # an emoji followed by tag characters
+    assert [profiles.predict(t)[0] for t in (flag, "123 !?", None, "")] == ["und"] * 4
+    ranks = profiles.by_code["es"]
+    assert len(ranks[0]) == len(np.unique(np.concatenate([language_id.grams(t) for t in {r[0] for r in rows if r[1] == "es"}])))
+
+
+def test_places_from_the_select_table():
+    for values in ([0], [0, 0, 0, 7], list(range(0, 90_000, 7)), sorted(np.random.default_rng(1).integers(0, 1 << 40, 3000).tolist())):
+        coded = token_files.EliasFano.frombytes(token_files.EliasFano.of(np.array(values)).tobytes())
+        assert [coded[i] for i in range(len(values))] == values == coded.values().tolist()
+
+
+def test_neighbours_of_repeated_ids(spark):
+    # Made up for the test: each row stands there twice, one id with two vectors.
+    rows = [(i, [float(i), 1.0]) for i in range(1, 40)] * 2 + [(40, [40.0, 1.0]), (40, [-40.0, 1.0])]
+    found = vantage_tree.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 20, k=20).collect()
+    assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"])] == list(range(39, 20, -1)) + [19]
