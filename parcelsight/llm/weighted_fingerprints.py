@@ -22,42 +22,45 @@ from xxhash import xxh3_64_intdigest
 
 SAMPLES = 64
 DIGITS = 4  # hexadecimal digits that a fingerprint keeps of each sample
+DRAW_BITS = 16
 TERMS_AT_ONCE = 1024  # words of a text whose draws are in memory together
 
 
 @lru_cache(maxsize=1)
-def gamma_draws() -> tuple[np.ndarray, np.ndarray]:
-    """2^16 equally likely values of the gamma distribution with shape 2, and their logarithms."""
-    x = np.geomspace(1e-6, 40, 1 << 18)
-    values = np.interp((np.arange(1 << 16) + 0.5) / (1 << 16), -np.expm1(-x) - x * np.exp(-x), x)
-    return values.astype(np.float32), np.log(values).astype(np.float32)
+def draws() -> tuple[np.ndarray, ...]:
+    """2^16 draws that words pick from by hash: spacing and logarithm of the size, both of gamma
+    distributions with shape 2, and shift; and what they cost a word of weight one."""
+    random = np.random.RandomState(1)  # its numbers never change
+    spacing, size = random.gamma(2, size=(2, 1 << DRAW_BITS)).astype(np.float32)
+    shift = random.uniform(size=1 << DRAW_BITS).astype(np.float32)
+    return spacing, np.log(size), shift, np.log(size) - spacing * (1 - shift)
 
 
-def mixed(values: np.ndarray) -> np.ndarray:
-    """Well spread 64-bit numbers from numbers that may lie close together."""
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return values ^ (values >> np.uint64(32))
+@lru_cache(maxsize=1)
+def multipliers(samples: int) -> np.ndarray:
+    """An odd number for each sample; the upper bits of its product with a word's hash are that word's pick."""
+    return np.random.RandomState(2).randint(0, 1 << 63, samples, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def draw_samples(terms: np.ndarray, weights: np.ndarray, samples: int = SAMPLES) -> np.ndarray:
-    """For each sample the hash of the chosen term and its level, from terms given as 64-bit hashes."""
-    gamma, log_gamma = gamma_draws()
+    """For each sample a hash of the chosen term and its level, from terms given as rising 64-bit hashes."""
+    spacing, log_size, shift, cost_of_one = draws()
     best, chosen = np.full(samples, np.inf, dtype=np.float32), np.zeros(samples, dtype=np.uint64)
-    which, each = mixed(np.arange(1, samples + 1, dtype=np.uint64)), np.arange(samples)
+    each = np.arange(samples)
     for start in range(0, len(terms), TERMS_AT_ONCE):
-        some, log_weight = terms[start:start + TERMS_AT_ONCE], np.log(weights[start:start + TERMS_AT_ONCE]).astype(np.float32)
-        # 16 bits for each draw; the last 16 of a hash are not used.
-        bits = mixed(some[:, None] ^ which).view(np.uint16).reshape(len(some), samples, 4)
-        spacing, shift = gamma[bits[..., 0]], bits[..., 2] * np.float32(2.0 ** -16)
-        level = np.zeros(spacing.shape, dtype=np.float32)
-        heavy = log_weight > 0  # a weight of one always has level 0
-        level[heavy] = np.floor(log_weight[heavy, None] / spacing[heavy] + shift[heavy])
-        cost = log_gamma[bits[..., 1]] - spacing * (level - shift + 1)
+        some, weight = terms[start:start + TERMS_AT_ONCE], weights[start:start + TERMS_AT_ONCE]
+        picks = (some[:, None] * multipliers(samples) >> np.uint64(64 - DRAW_BITS)).view(np.int64)
+        cost, row_of = cost_of_one[picks], np.zeros(len(some), dtype=np.int64)
+        heavy = np.flatnonzero(weight > 1)  # a weight of one always has level 0
+        own = picks[heavy]
+        levels = np.floor(np.log(weight[heavy, None]).astype(np.float32) / spacing[own] + shift[own])
+        cost[heavy] = log_size[own] - spacing[own] * (levels - shift[own] + 1)
         at = cost.argmin(axis=0)
+        row_of[heavy] = np.arange(1, len(heavy) + 1)
+        reached = np.vstack([np.zeros(samples), levels])[row_of[at], each].astype(np.uint64)
         better = cost[at, each] < best
         best = np.where(better, cost[at, each], best)
-        chosen = np.where(better, mixed(some[at] + level[at, each].astype(np.uint64)), chosen)
+        chosen = np.where(better, (some[at] + reached) * np.uint64(0xD6E8FEB86659FD93), chosen)
     return chosen
 
 
@@ -66,7 +69,7 @@ def fingerprint(text: str | None, samples: int = SAMPLES) -> str:
     words = Counter((text or "").encode().split())
     terms = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
     order = np.argsort(terms)  # equal bags draw alike, whatever the order of their words
-    weights = np.fromiter(words.values(), np.float64, len(words))[order]  # one or more
+    weights = np.fromiter(words.values(), np.float64, len(words))[order]
     return (draw_samples(terms[order], weights, samples) >> np.uint64(64 - 4 * DIGITS)).astype(">u2").tobytes().hex()
 
 
@@ -84,14 +87,18 @@ def with_fingerprints(df: DataFrame, columns: dict[str, str], samples: int = SAM
     return df.withColumns({new: prints(F.col(text)) for text, new in columns.items()})
 
 
+def agreement(one: pa.Array, other: pa.Array) -> pa.Array:
+    """Share of samples on which two fingerprints of one length agree, for each pair; null if either is."""
+    known = np.flatnonzero(one.is_valid().to_numpy(False) & other.is_valid().to_numpy(False))
+    found = np.full(len(one), None, dtype=object)
+    if len(known):
+        left, right = (np.array(c.take(pa.array(known)).to_pylist(), dtype="S").view(f"S{DIGITS}").reshape(len(known), -1) for c in (one, other))
+        found[known] = (left == right).mean(axis=1)
+    return pa.array(found, pa.float64())
+
+
 @F.arrow_udf(T.DoubleType())
 def likeness(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """Share of samples on which two fingerprints of one length agree, an estimate of the documents'
-    generalised Jaccard similarity; null if either is."""
-    for pair in batches:
-        known = np.flatnonzero(pair[0].is_valid().to_numpy(False) & pair[1].is_valid().to_numpy(False))
-        one, other = (np.array(c.take(pa.array(known)).to_pylist(), dtype="S") for c in pair)
-        found = np.full(len(pair[0]), None, dtype=object)
-        if len(known):
-            found[known] = (one.view(f"S{DIGITS}").reshape(len(known), -1) == other.view(f"S{DIGITS}").reshape(len(known), -1)).mean(axis=1)
-        yield pa.array(found, pa.float64())
+    """``agreement`` of two columns, an estimate of the documents' generalised Jaccard similarity."""
+    for one, other in batches:
+        yield agreement(one, other)
