@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from . import schemas
 
@@ -139,23 +140,69 @@ def current_table(spark: SparkSession, root: str, name: str, schema=None) -> Dat
     return read_written(spark, f"{root}/{name}/data/v={latest}", schema)
 
 
-def publish_batch(df: DataFrame, root: str, name: str, batch_id: int,
-                  partition_by: list[str] | None = None) -> str:
+# Logs of micro-batches. Each batch is a folder of its own; once BATCHES_TOGETHER of them are
+# complete, they are also written together, in files of a good size, and readers take those.
+
+BATCHES_TOGETHER = 100
+
+
+def _newest(markers: DataFrame | None, key: str) -> dict[int, str]:
+    return {} if markers is None else dict(markers.groupBy(key).agg(F.max("attempt")).collect())
+
+
+def _merged(spark: SparkSession, root: str, name: str) -> dict[int, str]:
+    """The newest attempt of each merged group of batches, by the group's number."""
+    return _newest(_markers(spark, f"{root}/{name}/_merges", "together long, attempt string"), "together")
+
+
+def _attempts(spark: SparkSession, folder: str, keys: str, paths: dict[int, str], schema) -> DataFrame:
+    reader = spark.read.option("basePath", folder)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(*[f"{folder}/{keys}={key}/attempt={attempt}" for key, attempt in paths.items()]).drop("attempt")
+
+
+def _single_batches(spark: SparkSession, root: str, name: str, attempts: dict[int, str], schema) -> DataFrame:
+    rows = _attempts(spark, f"{root}/{name}/data", "batch_id", attempts, schema)
+    return rows.withColumn("batch_id", (F.col("batch_id") if "batch_id" in rows.columns else F.lit(None)).cast("long"))
+
+
+def _merge_batches(spark: SparkSession, root: str, name: str, together: int, schema, partition_by: list[str]) -> None:
+    """Write the batches of one group together; a batch keeps its id in a column."""
+    attempts = _newest(_markers(spark, f"{root}/{name}/_commits/{together}", "batch_id long, attempt string"), "batch_id")
+    if not attempts:
+        return
+    attempt = _stamp()
+    rows = _single_batches(spark, root, name, attempts, schema).hint("rebalance", *partition_by)
+    write_table(rows, f"{root}/{name}/merged/together={together}/attempt={attempt}", "errorifexists", partition_by)
+    marker = spark.createDataFrame([(together, attempt)], "together long, attempt string")
+    marker.coalesce(1).write.mode("errorifexists").json(f"{root}/{name}/_merges/{together}-{attempt}")
+
+
+def publish_batch(df: DataFrame, root: str, name: str, batch_id: int, partition_by: list[str] | None = None,
+                  merge: bool = True) -> str:
     """Write one micro-batch of an append log. A replayed batch writes a new attempt
-    that supersedes the earlier one; readers use the newest attempt per batch."""
+    that supersedes the earlier one; readers use the newest attempt per batch.
+
+    ``merge=False`` is for logs of which only the last batch is ever read."""
     spark = df.sparkSession
-    attempt = _stamp()
+    attempt, together = _stamp(), int(batch_id) // BATCHES_TOGETHER
     path = f"{root}/{name}/data/batch_id={batch_id}/attempt={attempt}"
     write_table(df, path, mode="errorifexists", partition_by=partition_by)
     marker = spark.createDataFrame([(int(batch_id), attempt)], "batch_id long, attempt string")
-    marker.coalesce(1).write.mode("errorifexists").json(f"{root}/{name}/_commits/{batch_id}-{attempt}")
+    marker.coalesce(1).write.mode("errorifexists").json(f"{root}/{name}/_commits/{together}/{batch_id}-{attempt}")
+    if merge:
+        done = max(_merged(spark, root, name), default=-1) + 1
+        # Groups before this batch's are complete. A batch of a merged group can only be a late replay.
+        for group in [*range(done, together), *([together] if together < done else [])]:
+            _merge_batches(spark, root, name, group, df.schema, partition_by or [])
     return path
 
 
 def batch_rows(spark: SparkSession, root: str, name: str, batch_id: int, schema) -> DataFrame | None:
     """Rows of one committed batch (its newest attempt), or None if there is none. Looks at the
     markers of that batch only, however many batches there are."""
-    markers = _markers(spark, f"{root}/{name}/_commits/{batch_id}-*", "batch_id long, attempt string")
+    markers = _markers(spark, f"{root}/{name}/_commits/{batch_id // BATCHES_TOGETHER}/{batch_id}-*", "batch_id long, attempt string")
     attempt = markers.agg(F.max("attempt")).first()[0] if markers is not None else None
     return None if attempt is None else read_written(spark, f"{root}/{name}/data/batch_id={batch_id}/attempt={attempt}", schema)
 
@@ -165,22 +212,23 @@ def committed_batches(spark: SparkSession, root: str, name: str, schema=None,
     """Rows of every committed batch (newest attempt each), with a ``batch_id`` column.
 
     ``before`` keeps only batches with a smaller id. Returns None when nothing
-    qualifies. Only the commit markers pass through the driver, one per batch.
+    qualifies. What passes through the driver is one marker for each merged group and
+    for each batch since, at most twice ``BATCHES_TOGETHER``.
     """
-    markers = _markers(spark, f"{root}/{name}/_commits", "batch_id long, attempt string")
-    if markers is None:
-        return None
+    merged = _merged(spark, root, name)
+    last = max(merged, default=-1)
+    since = f"/{{{last + 1},{last + 2}}}" if merged else ""
+    single = _newest(_markers(spark, f"{root}/{name}/_commits{since}", "batch_id long, attempt string"), "batch_id")
     if before is not None:
-        markers = markers.filter(F.col("batch_id") < before)
-    latest = markers.groupBy("batch_id").agg(F.max("attempt").alias("attempt")).collect()
-    if not latest:
-        return None
-    base = f"{root}/{name}/data"
-    paths = [f"{base}/batch_id={r['batch_id']}/attempt={r['attempt']}" for r in latest]
-    reader = spark.read.option("basePath", base)
-    if schema is not None:
-        reader = reader.schema(schema)
-    rows = reader.parquet(*paths).drop("attempt")
-    if "batch_id" not in rows.columns:
-        rows = rows.withColumn("batch_id", F.lit(None).cast("long"))
+        single = {batch: attempt for batch, attempt in single.items() if batch < before}
+        merged = {group: attempt for group, attempt in merged.items() if group * BATCHES_TOGETHER < before}
+    rows = _single_batches(spark, root, name, single, schema) if single else None
+    if merged:
+        if schema is not None:
+            fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            schema = T.StructType([*fields, T.StructField("batch_id", T.LongType())])
+        together = _attempts(spark, f"{root}/{name}/merged", "together", merged, schema).drop("together")
+        if before is not None:
+            together = together.where(F.col("batch_id") < before)
+        rows = together if rows is None else rows.unionByName(together)
     return rows

@@ -64,8 +64,8 @@ def start_missing_delivery_alerts(spark: SparkSession, base_dir: str, max_wait:
                 changed = changed.unionByName(waiting.join(changed, "order_id", "left_anti"))
             alerts, still = split_by_clock(changed, before, now, max_wait)
             publish_batch(alerts, root, "alerts", batch_id)
-            publish_batch(still, root, "waiting", batch_id)
-            publish_batch(s.createDataFrame([(now,)], CLOCK_SCHEMA).coalesce(1), root, "clock", batch_id)
+            publish_batch(still, root, "waiting", batch_id, merge=False)
+            publish_batch(s.createDataFrame([(now,)], CLOCK_SCHEMA).coalesce(1), root, "clock", batch_id, merge=False)
         finally:
             batch.unpersist()
 

@@ -152,25 +152,22 @@ COURIER_STATUS_SCHEMA = "courier_id bigint, n_assigned bigint, n_delivered bigin
 
 
 def run_stream_courier_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Running assigned, delivered and cancelled counts per courier; repeats count once."""
+    """Running assigned, delivered and cancelled counts per courier; repeats count once.
+
+    The orders counted so far are streaming state: a batch looks up its own orders only.
+    """
     job = "stream_courier_status"
     root = stream_root(spark, base_dir, job)
+    records = read_stream(spark, base_dir, "raw_deliveries").select(
+        "order_id", "courier_id", X.nullify_sentinels("cancellation").isNull().alias("ok")).dropDuplicates(["order_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        typed = cleaning.clean_deliveries(batch).select(
-            "order_id", "courier_id", F.col("cancellation").isNull().alias("ok"))
-        seen = committed_batches(s, root, "orders_seen", before=batch_id)
-        if seen is not None:
-            typed = typed.join(seen.select("order_id"), "order_id", "left_anti")
-        publish_batch(typed, root, "orders_seen", batch_id)
-        deltas = typed.groupBy("courier_id").agg(
-            F.count(F.lit(1)).alias("n_assigned"),
-            F.sum(F.when(F.col("ok"), 1).otherwise(0)).cast("long").alias("n_delivered"),
-            F.sum(F.when(F.col("ok"), 0).otherwise(1)).cast("long").alias("n_cancelled"))
+        deltas = batch.groupBy("courier_id").agg(
+            F.count(F.lit(1)).alias("n_assigned"), F.count_if("ok").alias("n_delivered"),
+            F.count_if(~F.col("ok")).alias("n_cancelled"))
         publish_batch(deltas, root, "courier_deltas", batch_id)
 
-    run_to_completion(read_stream(spark, base_dir, "raw_deliveries"), root, handle, job)
+    run_to_completion(records, root, handle, job)
     out = _sum_deltas(spark, root, "courier_deltas", ["courier_id"], ["n_assigned", "n_delivered", "n_cancelled"])
     return out if out is not None else _empty(spark, COURIER_STATUS_SCHEMA)
 

@@ -14,6 +14,7 @@ from compare import assert_same_rows
 from table_folders import data_dir
 from parcelsight.operators import cleaning, incremental
 from parcelsight.plans import pricing
+from parcelsight.sources import tables
 from parcelsight.sources.tables import read_table
 from parcelsight.streaming import jobs
 
@@ -87,3 +88,42 @@ def test_daily_revenue_with_either_side_late(spark, landing):
     lines = cleaning.clean_lines(read_table(spark, base, "raw_lines"))
     deliveries = cleaning.clean_deliveries(read_table(spark, base, "raw_deliveries"))
     assert_same_rows(got, pricing.revenue_by_day(lines, deliveries).collect())
+
+
+def test_many_batches_are_read_from_few_folders(spark, monkeypatch):
+    """Ten batches, written together by threes: lines as the merge of all files, deliveries as the newest record."""
+    monkeypatch.setattr(tables, "BATCHES_TOGETHER", 3)
+    base, root = data_dir("sf0.001"), tempfile.mkdtemp(prefix="batches-")
+    raw, records = read_table(spark, base, "raw_lines"), read_table(spark, base, "raw_deliveries")
+    for batch in range(10):
+        incremental.insert_new_lines(spark, raw.filter(F.pmod(F.xxhash64("order_id"), F.lit(10)) <= batch), root, batch)
+        changed = records.filter(F.col("order_id") % 10 >= batch).withColumn("courier_id", F.lit(batch).cast("long"))
+        incremental.upsert_deliveries(spark, changed, root, batch)
+
+    def check():
+        assert_same_rows(incremental.current_lines(spark, root).collect(), expected_lines(spark, base))
+        got = incremental.current_deliveries(spark, root)
+        assert got.where("courier_id != order_id % 10").count() == 0
+        assert got.count() == records.select("order_id").distinct().count()
+    check()
+    folders = {f.split("/attempt=")[0] for f in incremental.current_deliveries(spark, root).inputFiles()}
+    assert sorted(f.rsplit("/", 1)[1] for f in folders) == ["batch_id=9", "together=0", "together=1", "together=2"]
+    # Batches that were written together already can still be replayed.
+    incremental.insert_new_lines(spark, raw.filter(F.pmod(F.xxhash64("order_id"), F.lit(10)) <= 1), root, 1)
+    incremental.upsert_deliveries(spark, records.filter(F.col("order_id") % 10 >= 9).withColumn("courier_id", F.lit(9).cast("long")), root, 9)
+    check()
+    earlier = tables.committed_batches(spark, root, incremental.DELIVERIES_LOG, before=4)
+    assert {r[0] for r in earlier.select("batch_id").distinct().collect()} == {0, 1, 2, 3}
+
+
+def test_courier_counts_across_files(spark, landing):
+    """Each order counts once, though every file repeats the records of the one before."""
+    base, folder = landing
+    raw = read_table(spark, base, "raw_deliveries")
+    for n in range(3):
+        part = raw.filter(F.pmod(F.xxhash64("order_id"), F.lit(3)) <= n)
+        part.coalesce(1).write.parquet(os.path.join(folder, f"raw_deliveries-{n}.parquet"))
+        got = {r["courier_id"]: tuple(r)[1:] for r in jobs.run_stream_courier_status(spark, folder).collect()}
+        ok = F.col("cancellation").isNull()
+        wanted = cleaning.clean_deliveries(part).groupBy("courier_id").agg(F.count("*"), F.count_if(ok), F.count_if(~ok))
+        assert got == {r["courier_id"]: tuple(r)[1:] for r in wanted.collect()}
