@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from .operators import cleaning
 from .plans import (accounts, activity, couriers, customers, delivery_times, demand, ingredients, orders, preparation,
-                    pricing, quality, sales_reports, sql_operators)
+                    pricing, quality, sales_reports, sql_operators, suggestions)
 from .streaming import alerts
 from .streaming import jobs as streaming
 
@@ -102,6 +102,7 @@ JOBS = {
     "changes_made_together": (customers.run_changes_made_together, None),
     "active_customers": (activity.run_active_customers, None),
     "customer_sessions": (activity.run_customer_sessions, activity.CUSTOMER_SESSIONS_SQL),
+    "suggest_products": (suggestions.run_suggest_products, suggestions.SUGGEST_PRODUCTS_SQL),
     "time_to_next_order": (activity.run_time_to_next_order, activity.TIME_TO_NEXT_ORDER_SQL),
     # Sales at every level, and what to expect
     "revenue_subtotals": (sales_reports.run_revenue_subtotals, sales_reports.REVENUE_SUBTOTALS_SQL),
