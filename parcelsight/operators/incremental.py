@@ -37,6 +37,12 @@ def month_key(ts) -> F.Column:
     return F.date_format(ts, "yyyyMM").cast("int")
 
 
+def order_block(order_id) -> F.Column:
+    """One of 16 groups of orders, for logs that are looked up by order. Ids close to each other
+    share a block, so a batch of recent orders reads few of them; any ids stay within 16."""
+    return F.pmod(F.floor(order_id / F.lit(100_000)), F.lit(16)).cast("int")
+
+
 def _with_order_month(df: DataFrame) -> DataFrame:
     return df.withColumn("order_month", month_key(F.col("order_time")))
 
@@ -61,6 +67,16 @@ def insert_new_rows(spark: SparkSession, batch: DataFrame, root: str, log: str,
     return spark.read.schema(batch.schema).parquet(path).select(*columns)
 
 
+def earlier_rows(spark: SparkSession, root: str, log: str, batch_id: int, schema, near: DataFrame,
+                 partition_column: str) -> DataFrame:
+    """Rows of ``log`` from batches before ``batch_id``, read only from the partitions present in ``near``."""
+    rows = committed_batches(spark, root, log, schema=schema, before=batch_id)
+    if rows is None:
+        return spark.createDataFrame([], schema)
+    present = [r[0] for r in near.select(partition_column).distinct().collect()]
+    return rows.where(F.col(partition_column).isin(present)).select(*schema.names)
+
+
 def insert_new_lines(spark: SparkSession, raw_batch: DataFrame, root: str, batch_id: int,
                      log: str = LINES_LOG) -> DataFrame:
     """Clean one batch of raw lines and append the rows no earlier batch holds.

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings the library relies on: UTC wall clock for zoneless timestamps,
 # adaptive execution so joins and shuffles are re-planned from runtime sizes, and
-# a RocksDB state store so streaming state (the stream-stream join keeps both
-# sides with no watermark) lives on local disk rather than the executor heap,
+# a RocksDB state store so streaming state (the orders counted or awaited so far,
+# with no watermark) lives on local disk rather than the executor heap,
 # checkpointed as changelogs. A restarted stream keeps the provider recorded in
 # its checkpoint.
 RECOMMENDED_CONF = {

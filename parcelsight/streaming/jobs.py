@@ -180,36 +180,46 @@ DAILY_REVENUE_SCHEMA = "order_date date, n_orders bigint, n_items bigint, revenu
 def run_stream_daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily delivered orders, lines and revenue from two streams joined on the order.
 
-    The join keeps both sides in state with no watermark, so a line or a delivery
-    arriving arbitrarily late still finds its partner. Joined rows repeat when a
-    line or a delivery record repeats; the insert-only merge keeps each line once.
+    The lines and the delivered orders seen so far are kept in logs, so a line or a delivery
+    arriving arbitrarily late still finds its partner. A batch joins its new lines with all
+    delivered orders, and the earlier lines with its newly delivered orders: each line counts once.
     """
     job = "stream_daily_revenue"
     root = stream_root(spark, base_dir, job)
+    block = incremental.order_block(F.col("order_id")).alias("order_block")
     lines = cleaning.nullify_lines(read_stream(spark, base_dir, "raw_lines"))
-    deliveries = (cleaning.typed_deliveries(read_stream(spark, base_dir, "raw_deliveries"), dedupe=False)
-                  .filter(F.col("cancellation").isNull()).select(F.col("order_id").alias("d_order_id")))
-    joined = lines.join(deliveries, F.col("order_id") == F.col("d_order_id"), "inner").drop("d_order_id")
+    records = read_stream(spark, base_dir, "raw_deliveries").where(X.nullify_sentinels("cancellation").isNull())
+    both = lines.unionByName(records.select("order_id", F.lit(True).alias("delivered")), allowMissingColumns=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        dated = batch.withColumn("order_month", incremental.month_key(F.col("order_time")))
-        added = (incremental.insert_new_rows(s, dated, root, "delivered_lines_log", batch_id, "order_month")
-                 .withColumn("order_date", F.to_date("order_time")))
-        pairs = incremental.insert_new_rows(s, added.select("order_date", "order_id", "order_month"), root,
-                                            "day_orders_log", batch_id, "order_month")
-        items = added.groupBy("order_date").agg(
-            F.lit(0).cast("long").alias("n_orders"), F.count(F.lit(1)).alias("n_items"),
-            F.sum(X.line_price("product_id")).cast("long").alias("revenue"))
-        orders = pairs.groupBy("order_date").agg(
-            F.count(F.lit(1)).alias("n_orders"), F.lit(0).cast("long").alias("n_items"),
-            F.lit(0).cast("long").alias("revenue"))
-        publish_batch(items.unionByName(orders), root, "daily_deltas", batch_id)
-
-    run_to_completion(joined, root, handle, job)
+        batch = batch.where(F.col("order_id").isNotNull())
+        added = incremental.insert_new_rows(s, batch.where(F.col("delivered").isNull()).select(*cleaning.LINE_COLUMNS, block),
+                                            root, "lines_log", batch_id, "order_block")
+        orders = incremental.insert_new_rows(s, batch.where("delivered").select("order_id", block),
+                                             root, "delivered_orders_log", batch_id, "order_block")
+
+        def earlier(log: str, like: DataFrame, near: DataFrame) -> DataFrame:
+            return incremental.earlier_rows(s, root, log, batch_id, like.schema, near, "order_block")
+        matched = (added.join(orders.unionByName(earlier("delivered_orders_log", orders, added)), "order_id", "left_semi")
+                   .unionByName(earlier("lines_log", added, orders).join(orders, "order_id", "left_semi")))
+        counts = matched.groupBy("order_id", "order_block", F.to_date("order_time").alias("order_date")).agg(
+            F.count(F.lit(1)).alias("n_items"), F.sum(X.line_price("product_id")).alias("revenue"))
+        path = publish_batch(counts, root, "day_orders_log", batch_id, partition_by=["order_block"])
+        counts = s.read.schema(counts.schema).parquet(path)
+        known = earlier("day_orders_log", counts, counts).select(
+            F.col("order_id").alias("known_id"), F.col("order_date").alias("known_date")).distinct()
+        same = (F.col("order_id") == F.col("known_id")) & F.col("order_date").eqNullSafe(F.col("known_date"))
+        deltas = counts.join(known, same, "left").groupBy("order_date").agg(
+            F.count_if(F.col("known_id").isNull()).alias("n_orders"), F.sum("n_items").alias("n_items"),
+            F.sum("revenue").alias("revenue"))
+        publish_batch(deltas, root, "daily_deltas", batch_id)
+
+    run_to_completion(both, root, handle, job)
     out = _sum_deltas(spark, root, "daily_deltas", ["order_date"], ["n_orders", "n_items", "revenue"])
     return out if out is not None else _empty(spark, DAILY_REVENUE_SCHEMA)
 
+
 # Order board: both inputs in one stream, one state an order.
 
 ORDER_STATUS_SCHEMA = "order_id bigint, order_time timestamp_ntz, n_items bigint, courier_id bigint, status string"

@@ -127,3 +127,26 @@ def test_courier_counts_across_files(spark, landing):
         ok = F.col("cancellation").isNull()
         wanted = cleaning.clean_deliveries(part).groupBy("courier_id").agg(F.count("*"), F.count_if(ok), F.count_if(~ok))
         assert got == {r["courier_id"]: tuple(r)[1:] for r in wanted.collect()}
+
+
+def overlapping_files(spark, base, table, folder, n):
+    """File ``n`` of three: each repeats a third of the rows of the file before it."""
+    third = F.pmod(F.xxhash64("order_id"), F.lit(3))
+    part = read_table(spark, base, table).filter((third == n) | (third == n - 1))
+    part.coalesce(1).write.parquet(os.path.join(folder, f"{table}-{n}.parquet"))
+
+
+def test_daily_revenue_keeps_its_history_on_disk(spark, landing):
+    """Lines and deliveries arrive in files that overlap, deliveries one file behind; no row is kept as streaming state."""
+    base, folder = landing
+    for n in range(4):
+        if n < 3:
+            overlapping_files(spark, base, "raw_lines", folder, n)
+        if n > 0:
+            overlapping_files(spark, base, "raw_deliveries", folder, n - 1)
+        got = jobs.run_stream_daily_revenue(spark, folder).collect()
+        there = F.pmod(F.xxhash64("order_id"), F.lit(3)) < n
+        lines = cleaning.clean_lines(read_table(spark, base, "raw_lines").filter(there))
+        deliveries = cleaning.clean_deliveries(read_table(spark, base, "raw_deliveries"))
+        assert_same_rows(got, pricing.revenue_by_day(lines, deliveries).collect())
+    assert not os.path.exists(os.path.join(jobs.stream_root(spark, folder, "stream_daily_revenue"), "checkpoint", "state"))
