@@ -220,43 +220,52 @@ def run_stream_daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return out if out is not None else _empty(spark, DAILY_REVENUE_SCHEMA)
 
 
-# Order board: both inputs in one stream, one state an order.
+# Order board: both inputs in one stream; each batch logs what it adds to its orders.
 
 ORDER_STATUS_SCHEMA = "order_id bigint, order_time timestamp_ntz, n_items bigint, courier_id bigint, status string"
+ORDER_CHANGES_SCHEMA = ("order_id bigint, order_time timestamp_ntz, n_items bigint, courier_id bigint, assigned boolean, "
+                        "cancellation string")
+
+
+def _merge_order_changes(changes: DataFrame) -> DataFrame:
+    """One row an order from any number of partial ones, in any order."""
+    return changes.groupBy("order_id").agg(
+        F.min("order_time").alias("order_time"), F.sum("n_items").alias("n_items"), F.max("courier_id").alias("courier_id"),
+        F.max("assigned").alias("assigned"), F.max("cancellation").alias("cancellation"))
 
 
 def start_order_status(spark: SparkSession, base_dir: str, continuous: bool = True) -> StreamingQuery:
     """Keep the order board current as lines and delivery records arrive, in any order.
 
-    Each distinct record counts once, however late it is repeated; the rows seen and the counts
-    of each order are streaming state. A batch writes only the orders that it changed. The
+    Each distinct line counts once, however late it is repeated: a batch inserts its new lines
+    into the lines log and writes what they and its delivery records add to their orders. The
     caller can await or stop the query; a later start on the same storage goes on from there.
     """
-    lines = cleaning.nullify_lines(read_stream(spark, base_dir, "raw_lines"))
+    lines = read_stream(spark, base_dir, "raw_lines")
     records = read_stream(spark, base_dir, "raw_deliveries").select(
         "order_id", "courier_id", X.nullify_sentinels("cancellation").alias("cancellation"), F.lit(True).alias("assigned"))
-    orders = lines.unionByName(records, allowMissingColumns=True).dropDuplicates().groupBy("order_id").agg(
-        F.min("order_time").alias("order_time"), F.count_if(F.col("assigned").isNull()).alias("n_items"),
-        F.max("courier_id").alias("courier_id"),
-        F.when(F.max("assigned").isNull(), "open").when(F.max("cancellation").isNull(), "delivered")
-        .otherwise("cancelled").alias("status"))
     root = stream_root(spark, base_dir, "stream_order_status")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(batch, root, "order_status_log", batch_id)
+        new_lines = batch.where(F.col("assigned").isNull()).select(*cleaning.LINE_COLUMNS)
+        added = incremental.insert_new_lines(batch.sparkSession, new_lines, root, batch_id)
+        items = added.select("order_id", "order_time", F.lit(1).cast("long").alias("n_items"))
+        given = batch.where("assigned").select(
+            "order_id", F.lit(0).cast("long").alias("n_items"), "courier_id", "assigned", "cancellation")
+        publish_batch(_merge_order_changes(items.unionByName(given, allowMissingColumns=True)), root, "order_changes_log", batch_id)
 
-    return start_stream(orders, root, handle, "stream_order_status", continuous, "update")
+    return start_stream(lines.unionByName(records, allowMissingColumns=True), root, handle, "stream_order_status", continuous)
 
 
 def current_order_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The order board: each order as its newest batch left it."""
+    """The order board: each order as all batches so far leave it."""
     root = stream_root(spark, base_dir, "stream_order_status")
-    rows = committed_batches(spark, root, "order_status_log", schema=ORDER_STATUS_SCHEMA)
+    rows = committed_batches(spark, root, "order_changes_log", schema=ORDER_CHANGES_SCHEMA)
     if rows is None:
         return _empty(spark, ORDER_STATUS_SCHEMA)
-    rest = ["order_time", "n_items", "courier_id", "status"]
-    return (rows.groupBy("order_id").agg(F.max_by(F.struct(*rest), "batch_id").alias("newest"))
-            .select("order_id", *[F.col("newest").getField(c).alias(c) for c in rest]))
+    status = (F.when(F.col("assigned").isNull(), "open").when(F.col("cancellation").isNull(), "delivered")
+              .otherwise("cancelled"))
+    return _merge_order_changes(rows).select("order_id", "order_time", "n_items", "courier_id", status.alias("status"))
 
 
 def run_stream_order_status(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -150,3 +150,18 @@ def test_daily_revenue_keeps_its_history_on_disk(spark, landing):
         deliveries = cleaning.clean_deliveries(read_table(spark, base, "raw_deliveries"))
         assert_same_rows(got, pricing.revenue_by_day(lines, deliveries).collect())
     assert not os.path.exists(os.path.join(jobs.stream_root(spark, folder, "stream_daily_revenue"), "checkpoint", "state"))
+
+
+def test_order_board_keeps_its_history_on_disk(spark, landing):
+    base, folder = landing
+    for n in range(3):
+        overlapping_files(spark, base, "raw_lines", folder, n)
+    overlapping_files(spark, base, "raw_deliveries", folder, 1)
+    jobs.run_stream_order_status(spark, folder)
+    overlapping_files(spark, base, "raw_deliveries", folder, 2)
+    got = {r["order_id"]: (r["n_items"], r["status"]) for r in jobs.run_stream_order_status(spark, folder).collect()}
+    items = {r[0]: r[1] for r in cleaning.clean_lines(read_table(spark, base, "raw_lines")).groupBy("order_id").count().collect()}
+    reasons = {r["order_id"]: r["cancellation"] for r in cleaning.clean_deliveries(read_table(spark, base, "raw_deliveries")).collect()}
+    assert got == {o: (items.get(o, 0), "open" if o not in reasons else "cancelled" if reasons[o] else "delivered")
+                   for o in items.keys() | reasons.keys()}
+    assert not os.path.exists(os.path.join(jobs.stream_root(spark, folder, "stream_order_status"), "checkpoint", "state"))
