@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import expressions as X
-from ..operators.cleaning import LINE_COLUMNS, with_clean_tables
+from ..operators.cleaning import with_clean_tables
 from ..sources.tables import Tables
 from .common import delivered, delivered_lines, order_line_counts
 from .ingredients import LINE_MODIFIERS_CTE
@@ -41,33 +41,41 @@ def known_extra_counts(df: DataFrame, keys: list[str], ingredients: DataFrame) -
             .groupBy(*keys).agg(F.count("known").alias("k")))
 
 
+def known_extras(ingredients: DataFrame) -> F.Column:
+    """k, the number of distinct known ids in ``extras``. The register of ingredients is one value
+    that every task gets, so each line is counted where it is and no row per id is made."""
+    known = ingredients.agg(F.collect_set("ingredient_id")).scalar()
+    return F.coalesce(F.size(F.array_intersect(X.parse_id_list("extras"), F.when(F.col("extras").isNotNull(), known))), F.lit(0))
+
+
 def revenue_with_extras(lines: DataFrame, deliveries: DataFrame, ingredients: DataFrame,
                         max_charged: int = 2, special_id: int = X.PRICE_PRODUCT_ID,
                         special_price: int = X.PRICE_PRODUCT, other_price: int = X.PRICE_OTHER) -> DataFrame:
     """Price plus an extras charge of min(k, max_charged) per (order, product, extras) group.
 
     Lines of a product in an order merge when their extras text is equal, or when
-    neither holds a known id; each group pays once.
+    neither holds a known id; each group pays once. Groups are summed per order
+    before they meet the deliveries.
     """
-    groups = delivered_lines(lines, deliveries).select("order_id", "product_id", "extras").distinct()
-    k = known_extra_counts(groups, ["order_id", "product_id", "extras"], ingredients)
-    priced = (k.select("order_id", "product_id", F.when(F.col("k") >= 1, F.col("extras")).alias("g"), "k")
-              .distinct())
-    return priced.agg(
-        F.sum(_price(special_id, special_price, other_price)).cast("long").alias("base_revenue"),
-        F.sum(F.least(F.col("k"), F.lit(max_charged))).cast("long").alias("extras_revenue"),
-    ).withColumn("revenue", F.col("base_revenue") + F.col("extras_revenue"))
+    k = lines.select("order_id", "product_id", "extras", known_extras(ingredients).alias("k"))
+    groups = k.select("order_id", "product_id", F.when(F.col("k") >= 1, F.col("extras")).alias("g"), "k").distinct()
+    return _charged(groups, deliveries, max_charged, special_id, special_price, other_price)
 
 
 def revenue_per_line(lines: DataFrame, deliveries: DataFrame, ingredients: DataFrame,
                      max_charged: int = 2, special_id: int = X.PRICE_PRODUCT_ID,
                      special_price: int = X.PRICE_PRODUCT, other_price: int = X.PRICE_OTHER) -> DataFrame:
     """Every delivered line pays its price plus min(k, max_charged); lines never merge."""
-    dl = delivered_lines(lines, deliveries)
-    k = known_extra_counts(dl, LINE_COLUMNS, ingredients)
-    return k.agg(
-        F.sum(_price(special_id, special_price, other_price)).cast("long").alias("base_revenue"),
-        F.sum(F.least(F.col("k"), F.lit(max_charged))).cast("long").alias("extras_revenue"),
+    k = lines.select("order_id", "product_id", known_extras(ingredients).alias("k"))
+    return _charged(k, deliveries, max_charged, special_id, special_price, other_price)
+
+
+def _charged(k: DataFrame, deliveries: DataFrame, max_charged: int, special_id: int, special_price: int,
+             other_price: int) -> DataFrame:
+    per_order = k.groupBy("order_id").agg(F.sum(_price(special_id, special_price, other_price)).alias("p"),
+                                          F.sum(F.least(F.col("k"), F.lit(max_charged))).alias("e"))
+    return delivered_lines(per_order, deliveries).agg(
+        F.sum("p").cast("long").alias("base_revenue"), F.sum("e").cast("long").alias("extras_revenue"),
     ).withColumn("revenue", F.col("base_revenue") + F.col("extras_revenue"))
 
 

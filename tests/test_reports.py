@@ -8,7 +8,7 @@ from statistics import median
 
 from table_folders import data_dir
 from parcelsight.operators import cleaning
-from parcelsight.plans import accounts, couriers, customers, delivery_times, ingredients, sql_operators
+from parcelsight.plans import accounts, couriers, customers, delivery_times, ingredients, pricing, sql_operators
 from parcelsight.session import dataset_key
 from parcelsight.sources import schemas
 from parcelsight.sources.tables import Tables
@@ -142,3 +142,9 @@ def test_a_mistyped_distance_does_not_stop_the_prediction(spark):
                                    "order_id long, order_time timestamp_ntz, duration int, distance double")
     found = delivery_times.predict_delivery_minutes(orders, delivery_times.learn_delivery_minutes(orders)).collect()
     assert len(found) == 2 and all(1 <= r["predicted_minutes"] < 1000 for r in found)
+
+
+def test_revenue_counts_extras_within_lines(spark):
+    """No row is made for each extra, so a task holds no more rows than lines."""
+    for job in (pricing.run_revenue_with_extras, pricing.run_revenue_per_line):
+        assert "Generate" not in job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
