@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import expressions as X
-from ..operators.cleaning import LINE_COLUMNS, with_clean_tables
+from ..operators.cleaning import with_clean_tables
 from ..session import dataset_key, storage_root
 from ..sources.tables import Tables, current_table, publish_table
 from .common import delivered_lines, order_line_counts
 from .couriers import DELIVERY_SUMMARY_SQL, delivery_summary
 from .ingredients import LINE_MODIFIERS_CTE
 from .orders import DELIVERED_LINES_CTE
-from .pricing import RATE_PER_KM, known_extra_counts
+from .pricing import RATE_PER_KM, known_extras
 
 START_DATE = "2021-01-01"
 ORDER_TABLE = ("order_id bigint, customer_id bigint, order_time timestamp_ntz, status string, n_items bigint, "
@@ -31,8 +31,8 @@ def order_table(lines: DataFrame, deliveries: DataFrame, ratings: DataFrame, ing
     The amount is what the lines of a delivered order pay: their price and one unit for each
     known extra, ``max_charged`` at most. All three sides are one row an order when they meet.
     """
-    charged = F.least(F.col("k"), F.lit(max_charged))
-    placed = known_extra_counts(lines, LINE_COLUMNS, ingredients).groupBy("order_id").agg(
+    charged = F.least(known_extras(ingredients), F.lit(max_charged))
+    placed = lines.groupBy("order_id").agg(
         F.min("customer_id").alias("customer_id"), F.min("order_time").alias("order_time"),
         F.count(F.lit(1)).alias("n_items"),
         F.count_if(F.col("exclusions").isNotNull() | F.col("extras").isNotNull()).alias("n_changed_items"),

@@ -33,14 +33,6 @@ def revenue(lines: DataFrame, deliveries: DataFrame, special_id: int = X.PRICE_P
     return delivered_lines(per_order, deliveries).agg(F.sum("p").cast("long").alias("revenue"))
 
 
-def known_extra_counts(df: DataFrame, keys: list[str], ingredients: DataFrame) -> DataFrame:
-    """Per group of ``keys``: k, the number of distinct known ids in ``extras``."""
-    known = ingredients.select("ingredient_id", F.lit(1).alias("known")).distinct()
-    ids = df.select(*keys, F.explode_outer(F.array_distinct(X.parse_id_list("extras"))).alias("ingredient_id"))
-    return (ids.join(known, "ingredient_id", "left")
-            .groupBy(*keys).agg(F.count("known").alias("k")))
-
-
 def known_extras(ingredients: DataFrame) -> F.Column:
     """k, the number of distinct known ids in ``extras``. The register of ingredients is one value
     that every task gets, so each line is counted where it is and no row per id is made."""

@@ -148,3 +148,10 @@ def test_revenue_counts_extras_within_lines(spark):
     """No row is made for each extra, so a task holds no more rows than lines."""
     for job in (pricing.run_revenue_with_extras, pricing.run_revenue_per_line):
         assert "Generate" not in job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_order_table_counts_extras_within_lines(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    table = accounts.order_table(t.lines, t.deliveries, t.ratings, t.ingredients)
+    assert "Generate" not in table._jdf.queryExecution().optimizedPlan().toString()
+    assert table.agg({"amount": "sum"}).first()[0] == pricing.revenue_per_line(t.lines, t.deliveries, t.ingredients).first()["revenue"]
