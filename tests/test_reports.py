@@ -155,3 +155,14 @@ def test_order_table_counts_extras_within_lines(spark):
     table = accounts.order_table(t.lines, t.deliveries, t.ratings, t.ingredients)
     assert "Generate" not in table._jdf.queryExecution().optimizedPlan().toString()
     assert table.agg({"amount": "sum"}).first()[0] == pricing.revenue_per_line(t.lines, t.deliveries, t.ingredients).first()["revenue"]
+
+
+def test_ingredient_lists_deal_out_lines_once(spark):
+    """One exchange finds the distinct lines and one brings the lines of an order together."""
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = ingredients.run_ingredient_lists(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert len(re.findall(r"Exchange hashpartitioning\(order_id", plan)) == 2
