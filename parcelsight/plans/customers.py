@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions import expressions as X
 from ..operators.cleaning import with_clean_tables
+from ..session import stored
 from ..sources.tables import Tables
 from .ingredients import LINE_MODIFIERS_CTE
 
@@ -91,14 +92,17 @@ def changes_made_together(lines: DataFrame, ingredients: DataFrame, min_share: f
         return F.transform(ids, lambda i: F.concat(F.lit(sign), i.cast("string")))
     baskets = (lines.select(known_ids("exclusions").alias("left_out"), known_ids("extras").alias("added"))
                .select(F.concat(changes("left_out", "-"), changes("added", "+")).alias("items")))
-    total, changed = baskets.agg(F.count(F.lit(1)), F.count_if(F.size("items") > 0)).first()
+    baskets = stored(baskets, "line-changes")  # lines are cleaned once, however often their changes are read
+    several = baskets.where(F.size("items") > 1)  # a line with one change adds to no set of two
+    total, held = baskets.agg(F.count(F.lit(1)), F.count_if(F.size("items") > 1)).first()
     enough = max(min_lines, min_share * total)
     # FP-growth wants a share of the baskets; half a line less keeps rounding from losing a set.
-    share = min(1.0, max(0.0, (enough - 0.5) / max(1, changed)))
-    sets = (FPGrowth(itemsCol="items", minSupport=share).fit(baskets.where(F.size("items") > 0)).freqItemsets
-            .where(F.col("freq") >= enough).select(F.array_sort("items").alias("changes"), F.col("freq").alias("n_items")))
-    single = sets.where(F.size("changes") == 1).select(F.col("changes")[0].alias("change"), (F.col("n_items") / total).alias("share"))
-    return (sets.where(F.size("changes") > 1).select("*", F.explode("changes").alias("change")).join(single, "change")
+    share = min(1.0, max(0.0, (enough - 0.5) / max(1, held)))
+    sets = (FPGrowth(itemsCol="items", minSupport=share).fit(several).freqItemsets
+            .where((F.col("freq") >= enough) & (F.size("items") > 1)).select(F.array_sort("items").alias("changes"), F.col("freq").alias("n_items")))
+    single = (baskets.select(F.explode("items").alias("change")).groupBy("change")
+              .agg((F.count(F.lit(1)) / total).alias("share")))
+    return (sets.select("*", F.explode("changes").alias("change")).join(single, "change")
             .groupBy("changes", "n_items").agg((F.first("n_items") / total / F.product("share")).alias("lift")))
 
 

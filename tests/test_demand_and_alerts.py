@@ -102,6 +102,18 @@ def test_changes_made_together(spark):
     assert customers.changes_made_together(t.lines.where("false"), t.ingredients).count() == 0
 
 
+def test_changes_made_together_reads_lines_once(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+    customers.changes_made_together(t.lines.mapInArrow(counted, t.lines.schema), t.ingredients).collect()
+    assert read.value == t.lines.count()
+
+
 def test_forecast_is_as_good_as_the_mean_of_the_hour(spark):
     base = data_dir("sf0.01")
     found = demand.run_forecast_hourly_items(spark, base).toPandas().sort_values("hour_start")
